@@ -52,6 +52,7 @@ def odd_landing() -> str:
 
 def duck_views(folder: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
