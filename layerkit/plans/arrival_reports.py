@@ -408,3 +408,14 @@ def demographics_population_conflicts(spark: SparkSession, landing: str) -> Data
         )
         .where(F.col("populations") >= 2)
     )
+
+
+def sas_days_to_dates(spark: SparkSession, landing: str) -> DataFrame:
+    """Arrival and departure day numbers with their dates (NULL or NaN gives NULL)."""
+    return _arrivals(spark, landing).select(
+        "cicid",
+        "arrdate",
+        epoch_days_to_date("arrdate").alias("arrival_date"),
+        "depdate",
+        epoch_days_to_date("depdate").alias("departure_date"),
+    )

@@ -15,7 +15,16 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 #: Shared building blocks substituted into statements as ``{name}``.
-_BLOCKS = ("lookup_entries", "silver_arrivals", "gold_arrivals", "silver_temperatures")
+_BLOCKS = (
+    "lookup_entries",
+    "silver_arrivals",
+    "gold_arrivals",
+    "silver_temperatures",
+    "bronze_temperatures",
+    "bronze_quality_gate",
+    "silver_quality_gate",
+    "gold_quality_gate",
+)
 
 
 @cache

@@ -111,3 +111,15 @@ def arrivals_with_climate_normals(spark: SparkSession, landing: str) -> DataFram
     return gold.join(normals, cond, "left").select(
         *gold.columns, "city_normal_temperature", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")
     )
+
+
+def historic_timestamp_roundtrip(spark: SparkSession, landing: str) -> DataFrame:
+    """Write the temperatures to a new table and read them back; 1743 instants stay exact.
+
+    The table store writes 64-bit microsecond timestamps without Julian
+    calendar rebasing, so pre-Gregorian-reform instants keep their day.
+    """
+    from layerkit.sources.tables import TableStore
+
+    store = TableStore.for_session(spark)
+    return store.overwrite(_temperatures(spark, landing), "scratch", "temperature_roundtrip")
