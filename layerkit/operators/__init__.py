@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: joins, quality contracts, profiling, sketches."""
 
 from layerkit.operators.broadcast import bounded_broadcast, row_counts
-from layerkit.operators.joins import DecodeSpec, decode, decode_all, enrich_ignore_case
+from layerkit.operators.joins import DecodeSpec, decode, decode_all, enrich_ignore_case, flag_matches
 from layerkit.operators.profile import (
     column_profile,
     column_range,
@@ -32,6 +32,7 @@ __all__ = [
     "duplicate_keys",
     "enforce",
     "enrich_ignore_case",
+    "flag_matches",
     "missing_value",
     "preview",
     "row_counts",

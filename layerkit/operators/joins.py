@@ -108,3 +108,23 @@ def enrich_ignore_case(
         "__f.*", *[F.col(f"__d.{o}") for o in take.values()]
     )
     return out.distinct() if distinct_result else out
+
+
+def flag_matches(
+    facts: DataFrame,
+    spec: DecodeSpec,
+    lookup: DataFrame,
+    flag: str | None = None,
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Add a BOOLEAN ``flag`` (default ``__hit_<column>``): whether the code has a label.
+
+    The lookup is reduced to its distinct non-NULL codes first, so a code
+    with several labels cannot multiply rows; NULL codes get FALSE.
+    """
+    name = flag or f"__hit_{spec.column}"
+    key = F.col("code").try_cast("double") if spec.numeric else F.col("code")
+    codes = lookup.select(key.alias("__code")).where(F.col("__code").isNotNull()).distinct()
+    codes = bounded_broadcast(codes.withColumn(name, F.lit(True)), lookup_rows)
+    out = facts.join(codes, facts[spec.column] == codes["__code"], "left").drop("__code")
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))

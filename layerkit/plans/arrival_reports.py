@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from layerkit.functions.dates import epoch_days_to_date, month_start
 from layerkit.functions.text import fold_case
-from layerkit.operators.broadcast import bounded_broadcast
-from layerkit.operators.joins import DecodeSpec
+from layerkit.operators.broadcast import bounded_broadcast, row_counts
+from layerkit.operators.joins import flag_matches
 from layerkit.operators.profile import column_profile, column_range, duplicate_keys, preview, table_shape
 from layerkit.plans import landing as raw
 from layerkit.plans.gold import gold_from_raw
@@ -282,20 +282,13 @@ def _hit_flags(spark: SparkSession, landing: str) -> DataFrame:
     """Arrivals with, per decoded column, ``__hit_<col>`` TRUE when its code matches."""
     entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
     lookups = lookups_from_entries(entries)
+    rows = row_counts(entries, "lookup")
     df = _arrivals(spark, landing)
     for spec in ARRIVAL_DECODES:
-        df = _flag_matches(df, spec, lookups[spec.lookup])
+        df = flag_matches(df, spec, lookups[spec.lookup], lookup_rows=rows.get(spec.lookup, 0))
     return df
 
 
-def _flag_matches(df: DataFrame, spec: DecodeSpec, lookup: DataFrame) -> DataFrame:
-    key = F.col("code").try_cast("double") if spec.numeric else F.col("code")
-    codes = lookup.select(key.alias("__code")).where(F.col("__code").isNotNull()).distinct()
-    codes = bounded_broadcast(codes.withColumn(f"__hit_{spec.column}", F.lit(True)))
-    out = df.join(codes, df[spec.column] == codes["__code"], "left").drop("__code")
-    return out.withColumn(f"__hit_{spec.column}", F.coalesce(f"__hit_{spec.column}", F.lit(False)))
-
-
 def decode_loss_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Per decoded column: rows with a NULL code and rows with an unknown code.
 
