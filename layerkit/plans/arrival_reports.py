@@ -152,16 +152,26 @@ def normalize_column_names(spark: SparkSession, landing: str) -> DataFrame:
 # -- decoded (silver) arrivals ------------------------------------------------------
 
 
-def approx_distinct_travellers_by_port(spark: SparkSession, landing: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct admission numbers per port label (HyperLogLog++, ``rsd`` relative error).
+#: Log2 of the HyperLogLog register count: about 0.8% relative standard error.
+HLL_LG_K = 14
 
-    Each task keeps one small sketch per label, so the shuffle carries
-    sketches, not admission numbers.
+
+def approx_distinct_travellers_by_port(spark: SparkSession, landing: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct admission numbers per port label (DataSketches HyperLogLog).
+
+    Each task builds one sketch per label and the shuffle carries sketches,
+    not admission numbers.  Small groups stay in the sketch's exact coupon
+    list, so a label with a handful of travellers is counted exactly; large
+    ones carry about ``1.04 / sqrt(2**lg_k)`` relative error.  Numbers are
+    sketched by their text form, which is distinct for distinct values.
     """
-    return (
+    sketches = (
         _silver(spark, landing)
         .groupBy("i94port_value")
-        .agg(F.approx_count_distinct("admnum", rsd).cast("double").alias("travellers"))
+        .agg(F.hll_sketch_agg(F.col("admnum").try_cast("string"), lg_k).alias("__sketch"))
+    )
+    return sketches.select(
+        "i94port_value", F.coalesce(F.hll_sketch_estimate("__sketch"), F.lit(0)).cast("double").alias("travellers")
     )
 
 
