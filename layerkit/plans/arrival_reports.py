@@ -422,3 +422,19 @@ def sas_days_to_dates(spark: SparkSession, landing: str) -> DataFrame:
         "depdate",
         epoch_days_to_date("depdate").alias("departure_date"),
     )
+
+
+def port_visa_mix(spark: SparkSession, landing: str) -> DataFrame:
+    """Share of each visa class among a port label's decoded arrivals, per month of arrival.
+
+    Shows ports whose traveller mix shifts between business, pleasure and
+    study.  The per-port monthly total comes from a window over the already
+    aggregated counts (at most three visa classes per port and month).
+    """
+    counts = (
+        _silver(spark, landing)
+        .groupBy("i94port_value", month_start("arrdate").alias("arrival_month"), "i94visa_value")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    total = F.sum("arrivals").over(Window.partitionBy("i94port_value", "arrival_month"))
+    return counts.withColumn("share", F.col("arrivals") / total)

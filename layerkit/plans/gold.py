@@ -128,3 +128,15 @@ def gold_documented_publish(spark: SparkSession, landing: str) -> DataFrame:
     use_utc(spark)
     store = TableStore.for_session(spark)
     return store.overwrite(documented(gold_from_raw(spark, landing)), LAYER, f"{TABLE}_documented")
+
+
+def gold_monthly_partitioned_publish(spark: SparkSession, landing: str) -> DataFrame:
+    """Write gold partitioned by month of arrival, so readers of one month skip the others' files.
+
+    The month is a derived ``arrival_month`` column; a filter on it prunes
+    partitions at planning time.
+    """
+    use_utc(spark)
+    store = TableStore.for_session(spark)
+    monthly = gold_from_raw(spark, landing).withColumn("arrival_month", F.trunc("arrival_date", "month"))
+    return store.overwrite(monthly, LAYER, f"{TABLE}_by_month", partition_by=["arrival_month"])

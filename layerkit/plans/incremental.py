@@ -10,6 +10,7 @@ nothing.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from layerkit.operators.broadcast import row_counts
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import bronze_cities
-from layerkit.plans.gold import gold_arrivals
+from layerkit.plans.gold import LAYER, gold_arrivals
 from layerkit.plans.schemas import ARRIVALS
 from layerkit.plans.silver import lookups_from_entries, silver_arrivals
 from layerkit.session import storage_root, use_utc
 from layerkit.sources.labels import lookup_entries
-from layerkit.sources.tables import TableStore, historic_timestamp_writes
+from layerkit.sources.tables import TableStore
 
 
 def landing_id(landing: str) -> str:
@@ -70,49 +71,84 @@ def arrivals_cicid_upsert(spark: SparkSession, landing: str) -> DataFrame:
     return target
 
 
+def _month_folder(month) -> str:
+    """Folder value of a month partition; NULL months live in Spark's default partition."""
+    return month.isoformat() if month is not None else "__HIVE_DEFAULT_PARTITION__"
+
+
+def _in_days(column: str, days: list) -> F.Column:
+    """``column`` is one of ``days``; never NULL (a NULL day in the list matches NULL)."""
+    known = [d for d in days if d is not None]
+    test = F.coalesce(F.col(column).isin(known), F.lit(False)) if known else F.lit(False)
+    return test | F.col(column).isNull() if None in days else test
+
+
 class GoldIncrementalRefresh:
     """Keep the gold table current as monthly arrivals files come in.
 
-    For each file, its decoded rows are stored as the file's own silver
-    partition (rewriting that partition on a replay), the arrival dates it
-    touches are recomputed from all silver rows received so far, and only
-    those gold date partitions are replaced (dynamic partition overwrite).
-    Dates the file does not touch are never rewritten.
+    Decoded rows are stored partitioned by arrival month and by file, so a
+    replayed file rewrites exactly its own folders.  For each file, the
+    arrival dates it touches - a calendar-bounded list of at most a few
+    months of days - are recounted from the silver rows of those dates
+    only (month folders pruned, then filtered to the days), and gold is
+    committed as a new version holding the recomputed dates plus the stored
+    rows of every other date, copied unchanged.  Versions commit atomically
+    (see :class:`layerkit.sources.tables.TableStore`), so a job stopped at
+    any point resumes by replaying the file.
     """
 
+    TABLE = "grouped_immigration_data_incremental"
+
     def __init__(self, spark: SparkSession, root: str, lookups_text: DataFrame, cities: DataFrame) -> None:
         self.spark = spark
         self.silver_path = f"{root}/silver/i94_immigration_by_file"
-        self.gold_path = f"{root}/gold/grouped_immigration_data_incremental"
-        entries = lookup_entries(lookups_text)
+        self.store = TableStore(spark, root)
+        # Parsed once and kept in memory: every file's decode broadcasts the same lookups.
+        entries = lookup_entries(lookups_text).cache()
         self.lookups = lookups_from_entries(entries)
         self.lookup_rows = row_counts(entries, "lookup")
-        self.cities = cities
+        # Reduced once to its distinct join keys and populations, so every file reuses it.
+        self.cities = cities.select("city", "state_code", "total_population").distinct().cache()
 
-    def _write(self, df: DataFrame, path: str, partition: str) -> None:
+    def _write_silver(self, decoded: DataFrame) -> None:
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            with historic_timestamp_writes(self.spark):
-                df.write.mode("overwrite").partitionBy(partition).parquet(path)
+            decoded.write.mode("overwrite").partitionBy("arrival_month", "file_id").parquet(self.silver_path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    def apply_file(self, file_rows: DataFrame, file_id: str) -> None:
-        """Decode one file, store it, and recompute the gold dates it touches."""
-        decoded = silver_arrivals(file_rows, self.lookups, self.lookup_rows).withColumn("file_id", F.lit(file_id))
-        self._write(decoded, self.silver_path, "file_id")
-        silver = self.spark.read.parquet(self.silver_path)
-        touched = silver.where(F.col("file_id") == file_id).select("arrdate").distinct()
-        affected = silver.join(F.broadcast(touched), "arrdate", "left_semi")
-        self._write(gold_arrivals(affected, self.cities), self.gold_path, "arrival_date")
+    def apply_file(self, file_rows: DataFrame, file_id: str) -> list:
+        """Decode one file, store it, and recompute the gold dates it touches; returns those dates."""
+        decoded = silver_arrivals(file_rows, self.lookups, self.lookup_rows).withColumns(
+            {"arrival_month": F.trunc("arrdate", "month"), "file_id": F.lit(file_id)}
+        )
+        decoded = decoded.persist()
+        try:
+            self._write_silver(decoded)
+            touched = [r[0] for r in decoded.select("arrdate").distinct().collect()]
+        finally:
+            decoded.unpersist()
+        if not touched:
+            return touched
+        months = {None if d is None else d.replace(day=1) for d in touched}
+        folders = [f"{self.silver_path}/arrival_month={_month_folder(m)}" for m in months]
+        silver = (
+            self.spark.read.option("basePath", self.silver_path)
+            .parquet(*folders)
+            .where(_in_days("arrdate", touched))
+            .drop("arrival_month", "file_id")
+        )
+        recomputed = gold_arrivals(silver, self.cities)
+        if self.store.exists(LAYER, self.TABLE):
+            kept = self.store.read(LAYER, self.TABLE).where(~_in_days("arrival_date", touched))
+            recomputed = kept.unionByName(recomputed)
+        self.store.overwrite(recomputed, LAYER, self.TABLE)
+        return touched
 
     def gold(self) -> DataFrame:
-        """The current gold rows, columns in gold order."""
-        df = self.spark.read.parquet(self.gold_path)
-        columns = [c for c in df.columns if c != "arrival_date"]
-        ordered = columns[:4] + ["arrival_date"] + columns[4:]
-        return df.select(*ordered)
+        """The current gold rows."""
+        return self.store.read(LAYER, self.TABLE)
 
 
 def gold_incremental_refresh(spark: SparkSession, landing: str) -> DataFrame:
@@ -122,7 +158,7 @@ def gold_incremental_refresh(spark: SparkSession, landing: str) -> DataFrame:
     so their broadcast is bounded by the calendar, not by the data.
     """
     use_utc(spark)
-    root = f"{storage_root(spark)}/incremental/{landing_id(landing)}"
+    root = f"{storage_root(spark)}/incremental/{landing_id(landing)}/{uuid.uuid4().hex}"
     job = GoldIncrementalRefresh(
         spark,
         root,

@@ -100,7 +100,13 @@ def departure_match_classifier(spark: SparkSession, landing: str, train_until: s
     train = examples.where(F.col("arrival") <= cutoff)
     score = examples.where(F.col("arrival") > cutoff)
     rates, overall = visatype_rates(train)
-    model = departure_match_model(train).fit(match_features(train, rates, overall))
+    # Every optimizer iteration rescans the training rows: spread them over all
+    # cores once and keep them in memory for the fit.
+    features = match_features(train, rates, overall).repartition(spark.sparkContext.defaultParallelism).cache()
+    try:
+        model = departure_match_model(features).fit(features)
+    finally:
+        features.unpersist()
     scored = model.transform(match_features(score, rates, overall))
     return scored.select("cicid", vector_to_array("probability")[1].alias("probability"))
 

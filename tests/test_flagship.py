@@ -32,3 +32,17 @@ def test_gold_keys_unique_unless_population_conflicts(spark, landing):
     df = gold.gold_from_raw(spark, landing)
     keys = [c for c in df.columns if c not in ("count", "total_city_population")]
     assert df.groupBy(*keys, "total_city_population").count().where(F.col("count") > 1).count() == 0
+
+
+def test_silver_plan_never_shuffles_the_facts(spark, landing):
+    df = silver.silver_arrivals_from_raw(spark, landing)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+    assert plan.count("BroadcastExchange") >= 6
+
+
+def test_gold_scan_is_pruned_and_filtered(spark, landing):
+    plan = gold.gold_from_raw(spark, landing)._jdf.queryExecution().executedPlan().toString()
+    facts_scan = [line for line in plan.splitlines() if "arrivals.parquet" in line][0]
+    assert "IsNotNull(i94cit)" in facts_scan
+    assert "visatype" not in facts_scan and "admnum" not in facts_scan

@@ -1,5 +1,6 @@
 """Loads, promotions, quality gates, the layered refresh and the table store."""
 
+import os
 import uuid
 
 import pytest
@@ -130,7 +131,7 @@ def test_two_null_keys_are_duplicates_and_nan_is_missing(spark):
 @pytest.fixture(scope="module")
 def clean_landing(spark, tmp_path_factory):
     """The sf0.001 tables with repeated keys removed, so that every gate passes."""
-    src = __import__("os").environ["TEST_DATA_DIR"] + "/sf0.001"
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = str(tmp_path_factory.mktemp("clean"))
     arrivals = spark.read.parquet(f"{src}/arrivals.parquet").dropDuplicates(["cicid"])
     cities = spark.read.parquet(f"{src}/city_demographics.parquet")

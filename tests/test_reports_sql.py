@@ -43,6 +43,8 @@ CASES = [
     (weather.arrivals_with_climate_normals, "arrivals_with_climate_normals"),
     (gold.gold_arrivals_weather, "gold_arrivals_weather"),
     (silver.silver_temperatures_build, "silver_temperatures"),
+    (ar.port_visa_mix, "port_visa_mix"),
+    (gold.gold_monthly_partitioned_publish, "gold_monthly_partitioned"),
 ]
 
 
