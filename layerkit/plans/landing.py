@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerkit.sources.files import parquet_scan
+
 ARRIVALS = "arrivals"
 LABEL_FILES = "label_files"
 CITY_DEMOGRAPHICS = "city_demographics"
@@ -25,4 +27,4 @@ def raw_path(landing: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """One raw landing table."""
-    return spark.read.parquet(raw_path(landing, name))
+    return parquet_scan(spark, raw_path(landing, name))

@@ -89,6 +89,15 @@ def port_airport_candidates(spark: SparkSession, landing: str) -> DataFrame:
 DEFAULT_IATA_CODE = "LOS"
 
 
+#: The lookup as SQL text; ``:code`` is bound as a parameter, never spliced into the text.
+AIRPORT_BY_IATA_SQL = "SELECT * FROM {airports} WHERE iata_code = :code"
+
+
 def airport_by_iata(spark: SparkSession, landing: str, code: str = DEFAULT_IATA_CODE) -> DataFrame:
-    """Airports whose IATA code equals ``code`` exactly; the filter reaches the Parquet scan."""
-    return raw.read_raw(spark, landing, raw.AIRPORT_CODES).where(F.col("iata_code") == F.lit(code))
+    """Airports whose IATA code equals ``code`` exactly (case-sensitive, untrimmed).
+
+    Written as a SQL filter with a bound parameter; Catalyst pushes the
+    equality into the Parquet scan like any DataFrame filter.
+    """
+    airports = raw.read_raw(spark, landing, raw.AIRPORT_CODES)
+    return spark.sql(AIRPORT_BY_IATA_SQL, args={"code": code}, airports=airports)

@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerkit.functions.text import LABEL_TRIM_CHARS, LINE_BREAK_PATTERN, text_between
+from layerkit.functions.text import explode_lines, text_between, trim_chars
 
 #: Block markers of the arrivals description file, in file order.
 DEFAULT_MARKERS = ("I94CIT", "I94PORT", "I94MODE", "I94ADDR", "I94VISA")
@@ -59,14 +59,11 @@ def label_entries(
     blocks = texts.select(F.explode(pairs).alias("p"), F.col(text_col).alias("t")).select(
         F.col("p.n").alias(marker_col), text_between(F.col("t"), F.col("p.m")).alias("block")
     )
-    lines = blocks.select(
-        marker_col, F.explode(F.split("block", LINE_BREAK_PATTERN)).alias("line")
-    ).where(F.col("line").contains("="))
-    trim = F.lit(LABEL_TRIM_CHARS)
+    lines = blocks.select(marker_col, explode_lines("block").alias("line")).where(F.col("line").contains("="))
     return lines.select(
         marker_col,
-        F.btrim(F.split_part("line", F.lit("="), F.lit(1)), trim).alias("code"),
-        F.btrim(F.split_part("line", F.lit("="), F.lit(2)), trim).alias("value"),
+        trim_chars(F.split_part("line", F.lit("="), F.lit(1))).alias("code"),
+        trim_chars(F.split_part("line", F.lit("="), F.lit(2))).alias("value"),
     )
 
 
