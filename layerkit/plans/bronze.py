@@ -11,21 +11,13 @@ from pyspark.sql import functions as F
 
 from layerkit.functions.names import normalize_column_names
 from layerkit.plans import landing as raw
+from layerkit.plans.concurrency import run_concurrently
 from layerkit.session import use_utc
 from layerkit.sources.labels import LOOKUP_TABLES, lookup_entries
 from layerkit.sources.tables import TableStore
 
 LAYER = "bronze"
 
-#: Bronze table fed by each raw input (the label file feeds five lookups).
-TABLES = {
-    raw.AIRPORT_CODES: "airport_codes",
-    raw.CITY_DEMOGRAPHICS: "us_city_demographic",
-    raw.CITY_TEMPERATURES: "world_temperature",
-    raw.ARRIVALS: "i94_immigration",
-}
-
-
 def bronze_airports(airports: DataFrame) -> DataFrame:
     return airports
 
@@ -69,14 +61,24 @@ def write_lookups(store: TableStore, label_files: DataFrame) -> DataFrame:
 
 
 def write_bronze(spark: SparkSession, landing: str, store: TableStore) -> None:
-    """Write all nine bronze tables from the landing folder."""
-    store.overwrite(bronze_airports(raw.read_raw(spark, landing, raw.AIRPORT_CODES)), LAYER, "airport_codes")
-    store.overwrite(bronze_cities(raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)), LAYER, "us_city_demographic")
-    store.overwrite(
-        bronze_temperatures(raw.read_raw(spark, landing, raw.CITY_TEMPERATURES)), LAYER, "world_temperature"
+    """Write all nine bronze tables from the landing folder; independent writes run side by side."""
+    run_concurrently(
+        [
+            lambda: store.overwrite(
+                bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)), LAYER, "i94_immigration"
+            ),
+            lambda: store.overwrite(
+                bronze_airports(raw.read_raw(spark, landing, raw.AIRPORT_CODES)), LAYER, "airport_codes"
+            ),
+            lambda: store.overwrite(
+                bronze_cities(raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)), LAYER, "us_city_demographic"
+            ),
+            lambda: store.overwrite(
+                bronze_temperatures(raw.read_raw(spark, landing, raw.CITY_TEMPERATURES)), LAYER, "world_temperature"
+            ),
+            lambda: write_lookups(store, raw.read_raw(spark, landing, raw.LABEL_FILES)),
+        ]
     )
-    write_lookups(store, raw.read_raw(spark, landing, raw.LABEL_FILES))
-    store.overwrite(bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)), LAYER, "i94_immigration")
 
 
 # -- jobs: (spark, landing folder) -> the table as written -------------------

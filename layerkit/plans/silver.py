@@ -18,6 +18,7 @@ from layerkit.functions.text import first_token, last_token
 from layerkit.operators.broadcast import row_counts
 from layerkit.operators.joins import DecodeSpec, decode_all
 from layerkit.plans import landing as raw
+from layerkit.plans.concurrency import run_concurrently
 from layerkit.plans.bronze import (
     bronze_airports_load,
     bronze_arrivals,
@@ -105,14 +106,22 @@ def silver_temperatures(
 
 
 def write_silver(store: TableStore) -> None:
-    """Build and write the four silver tables from the stored bronze tables."""
-    store.overwrite(store.read("bronze", "airport_codes"), LAYER, "airport_codes")
-    store.overwrite(store.read("bronze", "us_city_demographic"), LAYER, "us_city_demographic")
-    store.overwrite(silver_temperatures(store.read("bronze", "world_temperature")), LAYER, "world_temperature")
+    """Build and write the four silver tables from the stored bronze tables, side by side."""
     lookups = {name: store.read("bronze", name) for name in LOOKUP_TABLES.values()}
     rows = {name: df.count() for name, df in lookups.items()}
-    store.overwrite(
-        silver_arrivals(store.read("bronze", "i94_immigration"), lookups, lookup_rows=rows), LAYER, "i94_immigration"
+    run_concurrently(
+        [
+            lambda: store.overwrite(
+                silver_arrivals(store.read("bronze", "i94_immigration"), lookups, lookup_rows=rows),
+                LAYER,
+                "i94_immigration",
+            ),
+            lambda: store.overwrite(store.read("bronze", "airport_codes"), LAYER, "airport_codes"),
+            lambda: store.overwrite(store.read("bronze", "us_city_demographic"), LAYER, "us_city_demographic"),
+            lambda: store.overwrite(
+                silver_temperatures(store.read("bronze", "world_temperature")), LAYER, "world_temperature"
+            ),
+        ]
     )
 
 

@@ -19,6 +19,7 @@ log gives the same guarantee.
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,37 @@ HISTORIC_TIMESTAMP_CONF = {
 }
 
 
+_conf_lock = threading.Lock()
+_conf_users = 0
+_conf_saved: dict[str, str | None] = {}
+
+
 @contextlib.contextmanager
 def historic_timestamp_writes(spark: SparkSession) -> Iterator[None]:
-    """Apply :data:`HISTORIC_TIMESTAMP_CONF` for the duration of a write."""
-    previous = {k: spark.conf.get(k, None) for k in HISTORIC_TIMESTAMP_CONF}
-    for key, value in HISTORIC_TIMESTAMP_CONF.items():
-        spark.conf.set(key, value)
+    """Apply :data:`HISTORIC_TIMESTAMP_CONF` while writes are running.
+
+    Several threads may write at once: the first one in saves and sets the
+    settings, the last one out restores them.
+    """
+    global _conf_users
+    with _conf_lock:
+        if _conf_users == 0:
+            _conf_saved.clear()
+            _conf_saved.update({k: spark.conf.get(k, None) for k in HISTORIC_TIMESTAMP_CONF})
+            for key, value in HISTORIC_TIMESTAMP_CONF.items():
+                spark.conf.set(key, value)
+        _conf_users += 1
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _conf_lock:
+            _conf_users -= 1
+            if _conf_users == 0:
+                for key, value in _conf_saved.items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)
 
 
 class SchemaMismatchError(ValueError):
