@@ -6,9 +6,12 @@ way that survives a restart at any point without losing or doubling rows:
 
 * plain appends go to the Parquet file sink, whose commit log makes each
   micro-batch visible exactly once;
-* stateful results are written from ``foreachBatch`` into a folder named
-  by the batch id, replaced whole on a retry, so a replayed batch
-  rewrites the same files.
+* bounded stateful results (counts per day and port) are committed from
+  ``foreachBatch`` as a new version of a table in a :class:`TableStore`,
+  complete each time, so readers see one committed version and a replayed
+  batch commits the same rows;
+* appended per-batch outputs (validated and quarantined rows) go to a
+  folder named by the batch id, replaced whole on a retry.
 
 Stateful operators keep their state in the RocksDB state store, which
 spills to local disk and checkpoints incrementally, so state keyed by
@@ -27,6 +30,7 @@ from layerkit.functions.dates import epoch_days_to_date
 from layerkit.operators.joins import flag_matches
 from layerkit.plans.schemas import ARRIVALS
 from layerkit.plans.silver import ARRIVAL_DECODES, silver_arrivals
+from layerkit.sources.tables import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,17 +56,8 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _batch_writer(path: str, build: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``build(batch)`` to ``<path>/batch_id=<id>``, replaced on retry."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch folders written by :func:`_batch_writer` (empty when none yet)."""
+    """All ``batch_id=<id>`` folders under ``path`` (empty when none yet)."""
     try:
         return spark.read.parquet(path)
     except Exception as error:
@@ -116,6 +111,11 @@ def dedup_by_record_id(
 
 DAILY_COUNTS = "arrival_date date, i94port string, arrivals bigint"
 
+#: Layer and table names of the stream's own tables inside its store.
+STREAM_LAYER = "stream"
+COUNTS_TABLE = "daily_counts"
+ALERTS_TABLE = "port_surge_alerts"
+
 
 def _daily_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy(epoch_days_to_date("arrdate").alias("arrival_date"), "i94port").agg(
@@ -126,28 +126,29 @@ def _daily_counts(stream: DataFrame) -> DataFrame:
 def running_daily_counts(
     spark: SparkSession,
     source: str,
-    table: str,
+    store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    on_batch: Callable[[int], None] | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Keep counts per arrival day and port; late rows update their own day.
 
-    No watermark: state is one row per (day, port), bounded by the
+    No watermark: the state is one row per (day, port), bounded by the
     calendar and the ports, so nothing is dropped for being late.  Each
-    micro-batch writes only the counts it changed.
+    micro-batch commits the complete counts as a new version of the store's
+    counts table, so readers take one committed version - never a growing
+    pile of partial updates - and a replayed batch commits the same counts.
     """
     use_rocksdb_state(spark)
-    write = _batch_writer(table, lambda batch, _: batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        counts = store.overwrite(batch, STREAM_LAYER, COUNTS_TABLE)
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(counts, batch_id)
 
     query = (
         _daily_counts(arrivals_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(each)
         .trigger(availableNow=True)
@@ -156,13 +157,11 @@ def running_daily_counts(
     return run_available(query)
 
 
-def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest count of each (day, port) written by :func:`running_daily_counts`."""
-    updates = _read_batches(spark, table, DAILY_COUNTS)
-    latest = updates.groupBy("arrival_date", "i94port").agg(
-        F.max_by("arrivals", "batch_id").alias("arrivals")
-    )
-    return latest
+def current_daily_counts(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The counts as of the latest completed micro-batch."""
+    if not store.exists(STREAM_LAYER, COUNTS_TABLE):
+        return spark.createDataFrame([], DAILY_COUNTS)
+    return store.read(STREAM_LAYER, COUNTS_TABLE)
 
 
 # -- port surges ------------------------------------------------------------------------
@@ -174,6 +173,8 @@ SURGE_FACTOR = 3.0
 #: ...over this many preceding days.
 SURGE_WINDOW_DAYS = 28
 
+ALERTS = "i94port string, arrival_date date, arrivals bigint, trailing_mean double"
+
 
 def surge_alerts(counts: DataFrame) -> DataFrame:
     """Port days with arrivals >= 20 and above three times the previous four weeks' mean.
@@ -183,9 +184,7 @@ def surge_alerts(counts: DataFrame) -> DataFrame:
     on or after the port's first arrival day.  The range window runs over
     daily counts per port, at most one row per calendar day.
     """
-    days = counts.where(F.col("i94port").isNotNull()).withColumn(
-        "__day", F.unix_date("arrival_date")
-    )
+    days = counts.where(F.col("i94port").isNotNull()).withColumn("__day", F.unix_date("arrival_date"))
     per_port = Window.partitionBy("i94port")
     trailing = per_port.orderBy("__day").rangeBetween(-SURGE_WINDOW_DAYS, -1)
     scored = days.withColumns(
@@ -207,8 +206,7 @@ def surge_alerts(counts: DataFrame) -> DataFrame:
 def port_surge_alerts(
     spark: SparkSession,
     source: str,
-    counts_table: str,
-    alerts_table: str,
+    store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -218,20 +216,17 @@ def port_surge_alerts(
     from the revised counts, so an alert can appear or disappear later.
     """
 
-    def refresh_alerts(batch_id: int) -> None:
-        alerts = surge_alerts(current_daily_counts(spark, counts_table))
-        alerts.write.mode("overwrite").parquet(f"{alerts_table}/batch_id={batch_id}")
+    def refresh_alerts(counts: DataFrame, batch_id: int) -> None:
+        store.overwrite(surge_alerts(counts), STREAM_LAYER, ALERTS_TABLE)
 
-    return running_daily_counts(spark, source, counts_table, checkpoint, max_files_per_trigger, refresh_alerts)
+    return running_daily_counts(spark, source, store, checkpoint, max_files_per_trigger, refresh_alerts)
 
 
-def current_alerts(spark: SparkSession, alerts_table: str) -> DataFrame:
+def current_alerts(spark: SparkSession, store: TableStore) -> DataFrame:
     """Alerts as of the latest completed batch."""
-    batches = _read_batches(
-        spark, alerts_table, "i94port string, arrival_date date, arrivals bigint, trailing_mean double"
-    )
-    latest = batches.agg(F.max("batch_id")).scalar()
-    return batches.where(F.col("batch_id") == latest).drop("batch_id")
+    if not store.exists(STREAM_LAYER, ALERTS_TABLE):
+        return spark.createDataFrame([], ALERTS)
+    return store.read(STREAM_LAYER, ALERTS_TABLE)
 
 
 # -- silver, incrementally ----------------------------------------------------------------

@@ -14,6 +14,7 @@ from layerkit.plans import oracles, silver
 from layerkit.plans.silver import lookups_from_entries
 from layerkit.session import storage_root
 from layerkit.sources.labels import lookup_entries
+from layerkit.sources.tables import TableStore
 from layerkit.streaming import arrivals as streams
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
@@ -67,11 +68,12 @@ def test_dedup_keeps_one_row_per_record_id_across_restarts(spark, landing, run):
 
 
 def test_running_daily_counts_equal_batch_counts(spark, landing, duck, run):
+    store = TableStore(spark, run["table"])
     run["add_wave"](0)
-    streams.running_daily_counts(spark, run["source"], run["table"], run["checkpoint"], 2)
+    streams.running_daily_counts(spark, run["source"], store, run["checkpoint"], 2)
     run["add_wave"](1)
-    streams.running_daily_counts(spark, run["source"], run["table"], run["checkpoint"], 2)
-    assert_matches_sql(streams.current_daily_counts(spark, run["table"]), duck, oracles.statement("daily_counts"))
+    streams.running_daily_counts(spark, run["source"], store, run["checkpoint"], 2)
+    assert_matches_sql(streams.current_daily_counts(spark, store), duck, oracles.statement("daily_counts"))
 
 
 def test_silver_incremental_equals_silver_build(spark, landing, duck, run):
@@ -134,13 +136,20 @@ def test_surge_alerts_match_brute_force(spark):
 
 
 def test_port_surges_stream_equals_batch_rule(spark, landing, run):
+    store = TableStore(spark, run["table"])
     run["add_wave"](0)
+    streams.port_surge_alerts(spark, run["source"], store, run["checkpoint"], 3)
     run["add_wave"](1)
-    streams.port_surge_alerts(spark, run["source"], run["table"], run["side"], run["checkpoint"], 3)
-    counts = streams.current_daily_counts(spark, run["table"])
+    streams.port_surge_alerts(spark, run["source"], store, run["checkpoint"], 3)
+    counts = streams.current_daily_counts(spark, store)
     expected = _brute_force_alerts(counts.collect())
     got = {
         (r.i94port, r.arrival_date.toordinal(), r.arrivals, round(r.trailing_mean, 9))
-        for r in streams.current_alerts(spark, run["side"]).collect()
+        for r in streams.current_alerts(spark, store).collect()
     }
     assert got == expected
+
+
+def test_surge_rule_matches_sql_on_odd_rows(spark, odd_landing, odd_duck):
+    counts = streams._daily_counts(spark.read.parquet(f"{odd_landing}/arrivals.parquet"))
+    assert_matches_sql(streams.surge_alerts(counts), odd_duck, oracles.statement("port_surges"))
