@@ -80,8 +80,13 @@ def silver_arrivals(
 
 
 def silver_arrivals_from_raw(spark: SparkSession, landing: str, how: str = "inner") -> DataFrame:
-    """The silver arrivals computed straight from the landing inputs."""
-    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
+    """The silver arrivals computed straight from the landing inputs.
+
+    The description files are parsed once and the entries (about a thousand
+    rows) kept in memory, so the six broadcast lookups and their row counts
+    share one read of the label files.
+    """
+    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES)).cache()
     return silver_arrivals(
         bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)),
         lookups_from_entries(entries),

@@ -1,5 +1,7 @@
 """The silver and gold arrivals jobs against their reference SQL."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from layerkit.plans import gold, oracles, silver
@@ -46,3 +48,10 @@ def test_gold_scan_is_pruned_and_filtered(spark, landing):
     facts_scan = [line for line in plan.splitlines() if "arrivals.parquet" in line][0]
     assert "IsNotNull(i94cit)" in facts_scan
     assert "visatype" not in facts_scan and "admnum" not in facts_scan
+
+
+def test_label_file_is_read_once_per_silver_build(spark, landing):
+    plan = silver.silver_arrivals_from_raw(spark, landing)._jdf.queryExecution().executedPlan().toString()
+    # Every lookup scans one cached relation, itself built from a single scan of the label files.
+    assert plan.count("InMemoryTableScan") >= 6
+    assert len(set(re.findall(r"FileScan parquet \[content#(\d+)\]", plan))) == 1
