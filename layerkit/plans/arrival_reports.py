@@ -438,3 +438,36 @@ def port_visa_mix(spark: SparkSession, landing: str) -> DataFrame:
     )
     total = F.sum("arrivals").over(Window.partitionBy("i94port_value", "arrival_month"))
     return counts.withColumn("share", F.col("arrivals") / total)
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "arrivals_duplicate_cicid",
+    "arrivals_distinct_rows",
+    "arrivals_drop_incomplete",
+    "arrivals_preview",
+    "arrivals_stratified_sample",
+    "arrival_date_range",
+    "arrivals_age_gender_profile",
+    "late_filed_arrivals",
+    "arrivals_column_profile",
+    "table_shapes",
+    "normalize_column_names",
+    "approx_distinct_travellers_by_port",
+    "arrivals_monthly_by_port",
+    "departure_match_rate",
+    "stay_length_by_visa",
+    "stay_length_quantiles_by_visa",
+    "top_ports_by_month",
+    "origin_residence_mismatch",
+    "gold_unmatched_cities",
+    "decode_loss_summary",
+    "unmatched_code_values",
+    "city_arrival_rate",
+    "gold_state_monthly_rollup",
+    "approx_heavy_hitter_ports",
+    "demographics_duplicate_keys",
+    "demographics_population_conflicts",
+    "sas_days_to_dates",
+    "port_visa_mix",
+)

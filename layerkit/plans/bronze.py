@@ -117,3 +117,13 @@ def bronze_airports_load(spark: SparkSession, landing: str) -> DataFrame:
     """Replace bronze ``airport_codes`` with the raw table, unchanged."""
     store = TableStore.for_session(spark)
     return store.overwrite(bronze_airports(raw.read_raw(spark, landing, raw.AIRPORT_CODES)), LAYER, "airport_codes")
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "bronze_arrivals_load",
+    "bronze_lookups_load",
+    "bronze_demographics_load",
+    "bronze_temperatures_load",
+    "bronze_airports_load",
+)

@@ -140,3 +140,12 @@ def gold_monthly_partitioned_publish(spark: SparkSession, landing: str) -> DataF
     store = TableStore.for_session(spark)
     monthly = gold_from_raw(spark, landing).withColumn("arrival_month", F.trunc("arrival_date", "month"))
     return store.overwrite(monthly, LAYER, f"{TABLE}_by_month", partition_by=["arrival_month"])
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "gold_arrivals_build",
+    "gold_arrivals_weather",
+    "gold_documented_publish",
+    "gold_monthly_partitioned_publish",
+)

@@ -169,3 +169,10 @@ def gold_incremental_refresh(spark: SparkSession, landing: str) -> DataFrame:
     for month in batch_months(arrivals):
         job.apply_file(arrivals.where(F.col("i94mon") == F.lit(month)), f"m{int(month):02d}")
     return job.gold()
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "arrivals_cicid_upsert",
+    "gold_incremental_refresh",
+)

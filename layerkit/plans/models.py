@@ -238,3 +238,11 @@ def station_climate_clusters(spark: SparkSession, landing: str, k: int = CLUSTER
     use_utc(spark)
     temps = silver_temperatures(bronze_temperatures(raw.read_raw(spark, landing, raw.CITY_TEMPERATURES)))
     return climate_clusters(monthly_profiles(temps), k)
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "departure_match_classifier",
+    "daily_arrivals_forecast",
+    "station_climate_clusters",
+)

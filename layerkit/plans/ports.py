@@ -101,3 +101,14 @@ def airport_by_iata(spark: SparkSession, landing: str, code: str = DEFAULT_IATA_
     """
     airports = raw.read_raw(spark, landing, raw.AIRPORT_CODES)
     return spark.sql(AIRPORT_BY_IATA_SQL, args={"code": code}, airports=airports)
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "label_blocks_extract",
+    "lookup_label_collisions",
+    "port_label_split",
+    "port_iata_clash",
+    "port_airport_candidates",
+    "airport_by_iata",
+)

@@ -217,3 +217,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "bronze_quality_gate",
+    "silver_quality_gate",
+    "gold_quality_gate",
+    "daily_layer_refresh",
+    "layer_refresh_resume",
+    "table_contract_report",
+    "empty_tables_create",
+)

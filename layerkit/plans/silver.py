@@ -158,3 +158,12 @@ def silver_airports_promote(spark: SparkSession, landing: str) -> DataFrame:
     """Promote bronze ``airport_codes`` to silver unchanged."""
     store = TableStore.for_session(spark)
     return store.overwrite(bronze_airports_load(spark, landing), LAYER, "airport_codes")
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "silver_arrivals_build",
+    "silver_temperatures_build",
+    "silver_demographics_promote",
+    "silver_airports_promote",
+)

@@ -122,3 +122,14 @@ def historic_timestamp_roundtrip(spark: SparkSession, landing: str) -> DataFrame
     """
     store = TableStore.for_session(spark)
     return store.overwrite(_temperatures(spark, landing), "scratch", "temperature_roundtrip")
+
+
+#: The jobs of this module, each a function of (spark, landing folder).
+JOBS = (
+    "weather_city_ambiguity",
+    "us_station_coverage",
+    "temperature_anomalies",
+    "temperature_gap_fill",
+    "arrivals_with_climate_normals",
+    "historic_timestamp_roundtrip",
+)
