@@ -110,10 +110,13 @@ def gold_from_raw(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def gold_arrivals_build(spark: SparkSession, landing: str) -> DataFrame:
-    """Replace gold ``grouped_immigration_data`` with daily arrival counts and city population."""
+    """Replace gold ``grouped_immigration_data`` with daily arrival counts and city population.
+
+    The columns carry their descriptions, so every rebuild republishes them.
+    """
     use_utc(spark)
     store = TableStore.for_session(spark)
-    return store.overwrite(gold_from_raw(spark, landing), LAYER, TABLE)
+    return store.overwrite(documented(gold_from_raw(spark, landing)), LAYER, TABLE)
 
 
 def gold_arrivals_weather(spark: SparkSession, landing: str) -> DataFrame:
@@ -124,10 +127,12 @@ def gold_arrivals_weather(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def gold_documented_publish(spark: SparkSession, landing: str) -> DataFrame:
-    """Write gold with a description stored on every column; return it as read back."""
-    use_utc(spark)
-    store = TableStore.for_session(spark)
-    return store.overwrite(documented(gold_from_raw(spark, landing)), LAYER, f"{TABLE}_documented")
+    """Publish gold with a description stored on every column; return it as read back.
+
+    The descriptions live in the Parquet schema metadata, so any reader of
+    the table sees them (``df.schema[c].metadata["comment"]``).
+    """
+    return gold_arrivals_build(spark, landing)
 
 
 def gold_monthly_partitioned_publish(spark: SparkSession, landing: str) -> DataFrame:

@@ -63,11 +63,8 @@ def write_layer(spark: SparkSession, landing: str, store: TableStore, layer: str
     elif layer == "silver":
         write_silver(store)
     elif layer == "gold":
-        store.overwrite(
-            gold.gold_arrivals(store.read("silver", "i94_immigration"), store.read("silver", "us_city_demographic")),
-            gold.LAYER,
-            gold.TABLE,
-        )
+        counts = gold.gold_arrivals(store.read("silver", "i94_immigration"), store.read("silver", "us_city_demographic"))
+        store.overwrite(gold.documented(counts), gold.LAYER, gold.TABLE)
     else:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
 
