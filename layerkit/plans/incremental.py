@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from layerkit.operators.broadcast import row_counts
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import bronze_cities
-from layerkit.plans.gold import LAYER, gold_arrivals
-from layerkit.plans.schemas import ARRIVALS
+from layerkit.plans.gold import LAYER, add_city_population, documented, group_arrivals
+from layerkit.plans.schemas import ARRIVALS, GOLD_KEYS
 from layerkit.plans.silver import lookups_from_entries, silver_arrivals
 from layerkit.session import storage_root, use_utc
 from layerkit.sources.labels import lookup_entries
@@ -86,22 +86,26 @@ def _in_days(column: str, days: list) -> F.Column:
 class GoldIncrementalRefresh:
     """Keep the gold table current as monthly arrivals files come in.
 
-    Decoded rows are stored partitioned by arrival month and by file, so a
-    replayed file rewrites exactly its own folders.  For each file, the
+    Gold counts are sums, so the silver rows received so far are kept as
+    per-file partial counts: each file's decoded rows are counted per gold
+    group and stored as that file's own partition (by arrival month and
+    file), which a replayed file rewrites exactly.  For each file the
     arrival dates it touches - a calendar-bounded list of at most a few
-    months of days - are recounted from the silver rows of those dates
-    only (month folders pruned, then filtered to the days), and gold is
-    committed as a new version holding the recomputed dates plus the stored
-    rows of every other date, copied unchanged.  Versions commit atomically
-    (see :class:`layerkit.sources.tables.TableStore`), so a job stopped at
-    any point resumes by replaying the file.
+    months of days - are recomputed by summing every file's partial counts
+    for those dates (month folders pruned, then filtered to the days) and
+    joining the cities; gold is committed as a new version holding the
+    recomputed dates plus the stored rows of every other date, copied
+    unchanged.  Versions commit atomically (see
+    :class:`layerkit.sources.tables.TableStore`), so a job stopped at any
+    point resumes by replaying the file.  The per-file counts are far
+    smaller than the rows, so a recompute never rescans months of arrivals.
     """
 
     TABLE = "grouped_immigration_data_incremental"
 
     def __init__(self, spark: SparkSession, root: str, lookups_text: DataFrame, cities: DataFrame) -> None:
         self.spark = spark
-        self.silver_path = f"{root}/silver/i94_immigration_by_file"
+        self.counts_path = f"{root}/silver/arrival_counts_by_file"
         self.store = TableStore(spark, root)
         # Parsed once and kept in memory: every file's decode broadcasts the same lookups.
         entries = lookup_entries(lookups_text).cache()
@@ -110,36 +114,36 @@ class GoldIncrementalRefresh:
         # Reduced once to its distinct join keys and populations, so every file reuses it.
         self.cities = cities.select("city", "state_code", "total_population").distinct().cache()
 
-    def _write_silver(self, decoded: DataFrame) -> None:
+    def _write_counts(self, counts: DataFrame) -> None:
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            decoded.write.mode("overwrite").partitionBy("arrival_month", "file_id").parquet(self.silver_path)
+            counts.write.mode("overwrite").partitionBy("arrival_month", "file_id").parquet(self.counts_path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def apply_file(self, file_rows: DataFrame, file_id: str) -> list:
-        """Decode one file, store it, and recompute the gold dates it touches; returns those dates."""
-        decoded = silver_arrivals(file_rows, self.lookups, self.lookup_rows).withColumns(
-            {"arrival_month": F.trunc("arrdate", "month"), "file_id": F.lit(file_id)}
+        """Count one file, store its counts, and recompute the gold dates it touches; returns those dates."""
+        counts = group_arrivals(silver_arrivals(file_rows, self.lookups, self.lookup_rows)).withColumns(
+            {"arrival_month": F.trunc("arrival_date", "month"), "file_id": F.lit(file_id)}
         )
-        decoded = decoded.persist()
+        counts = counts.persist()
         try:
-            self._write_silver(decoded)
-            touched = [r[0] for r in decoded.select("arrdate").distinct().collect()]
+            self._write_counts(counts)
+            touched = [r[0] for r in counts.select("arrival_date").distinct().collect()]
         finally:
-            decoded.unpersist()
+            counts.unpersist()
         if not touched:
             return touched
         months = {None if d is None else d.replace(day=1) for d in touched}
-        folders = [f"{self.silver_path}/arrival_month={_month_folder(m)}" for m in months]
-        silver = (
-            self.spark.read.option("basePath", self.silver_path)
+        folders = [f"{self.counts_path}/arrival_month={_month_folder(m)}" for m in months]
+        partial = (
+            self.spark.read.option("basePath", self.counts_path)
             .parquet(*folders)
-            .where(_in_days("arrdate", touched))
-            .drop("arrival_month", "file_id")
+            .where(_in_days("arrival_date", touched))
         )
-        recomputed = gold_arrivals(silver, self.cities)
+        summed = partial.groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
+        recomputed = documented(add_city_population(summed, self.cities))
         if self.store.exists(LAYER, self.TABLE):
             kept = self.store.read(LAYER, self.TABLE).where(~_in_days("arrival_date", touched))
             recomputed = kept.unionByName(recomputed)
