@@ -1,6 +1,7 @@
 """Decoding joins (codes to labels) and case-insensitive enrichment joins.
 
-Every join here is an inner equi-join.  Lookups and dimensions are small
+Every join here is an equi-join, inner unless stated (``flag_matches`` and
+``decode(how='left')`` keep every fact).  Lookups and dimensions are small
 and bounded, so they are broadcast behind a row-count check and the large
 fact side is never shuffled for them.
 """

@@ -440,6 +440,35 @@ def port_visa_mix(spark: SparkSession, landing: str) -> DataFrame:
     return counts.withColumn("share", F.col("arrivals") / total)
 
 
+def visa_overstays(spark: SparkSession, landing: str) -> DataFrame:
+    """Departures after the admitted-until date, per class of admission.
+
+    ``dtaddto`` holds the admitted-until day as ``MMddyyyy`` (``D/S``, for
+    duration of status, and malformed values have none).  Per ``visatype``:
+    ``admitted``, rows with an admitted-until day; ``departed``, those with a
+    departure day; ``overstays``, those departing after it; ``overstay_rate``
+    = overstays / departed; ``avg_overstay_days`` over the overstays.
+    """
+    until = F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")).cast("date")
+    departure = epoch_days_to_date("depdate")
+    late_days = F.datediff(departure, until)
+    df = _arrivals(spark, landing).select("visatype", until.alias("__until"), departure.alias("__dep"), late_days.alias("__late"))
+    admitted = F.col("__until").isNotNull()
+    departed = admitted & F.col("__dep").isNotNull()
+    overstay = departed & (F.col("__late") > 0)
+    return (
+        df.groupBy("visatype")
+        .agg(
+            F.count_if(admitted).alias("admitted"),
+            F.count_if(departed).alias("departed"),
+            F.count_if(overstay).alias("overstays"),
+            F.avg(F.when(overstay, F.col("__late"))).alias("avg_overstay_days"),
+        )
+        .withColumn("overstay_rate", F.when(F.col("departed") > 0, F.col("overstays") / F.col("departed")))
+        .select("visatype", "admitted", "departed", "overstays", "overstay_rate", "avg_overstay_days")
+    )
+
+
 #: The jobs of this module, each a function of (spark, landing folder).
 JOBS = (
     "arrivals_duplicate_cicid",
@@ -470,4 +499,5 @@ JOBS = (
     "demographics_population_conflicts",
     "sas_days_to_dates",
     "port_visa_mix",
+    "visa_overstays",
 )

@@ -44,6 +44,7 @@ CASES = [
     (gold.gold_arrivals_weather, "gold_arrivals_weather"),
     (silver.silver_temperatures_build, "silver_temperatures"),
     (ar.port_visa_mix, "port_visa_mix"),
+    (ar.visa_overstays, "visa_overstays"),
     (gold.gold_monthly_partitioned_publish, "gold_monthly_partitioned"),
 ]
 
