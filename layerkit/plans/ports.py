@@ -103,6 +103,36 @@ def airport_by_iata(spark: SparkSession, landing: str, code: str = DEFAULT_IATA_
     return spark.sql(AIRPORT_BY_IATA_SQL, args={"code": code}, airports=airports)
 
 
+
+def lookup_changes(old_texts: DataFrame, new_texts: DataFrame) -> DataFrame:
+    """Codes added, removed or relabelled between two versions of the description files.
+
+    Both sides are parsed like the bronze lookups and reduced to the sorted
+    label set of each (lookup, code) - a code rarely has more than one
+    label - then matched with a full outer join.  One row per changed code:
+    ``lookup``, ``code``, ``change`` (``added``, ``removed`` or
+    ``relabelled``), ``old_value`` and ``new_value`` (labels joined with
+    `` | `` when a code has several).
+    """
+
+    def labels(texts: DataFrame, column: str) -> DataFrame:
+        return (
+            lookup_entries(texts)
+            .groupBy("lookup", "code")
+            .agg(F.concat_ws(" | ", F.array_sort(F.collect_set("value"))).alias(column))
+        )
+
+    joined = labels(old_texts, "old_value").join(labels(new_texts, "new_value"), ["lookup", "code"], "full_outer")
+    change = (
+        F.when(F.col("old_value").isNull(), F.lit("added"))
+        .when(F.col("new_value").isNull(), F.lit("removed"))
+        .when(F.col("old_value") != F.col("new_value"), F.lit("relabelled"))
+    )
+    return joined.select("lookup", "code", change.alias("change"), "old_value", "new_value").where(
+        F.col("change").isNotNull()
+    )
+
+
 #: The jobs of this module, each a function of (spark, landing folder).
 JOBS = (
     "label_blocks_extract",

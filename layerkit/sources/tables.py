@@ -3,9 +3,11 @@
 A table is addressed by ``(layer, name)`` and lives at ``<root>/<layer>/<name>``.
 
 With the default Parquet format every write of a table goes to a new
-version folder ``v000001``, ``v000002``, ...  Spark's job commit writes
-``_SUCCESS`` into the folder only after every task has committed, and
-readers take the highest version that has it.  A job stopped mid-write
+version folder ``v000001``, ``v000002``, ...  A writer first reserves its
+number with an exclusive marker file (``_claim_v000002``), so concurrent
+writers never share a folder.  Spark's job commit writes ``_SUCCESS`` into
+the folder only after every task has committed, and readers take the
+highest version that has it.  A job stopped mid-write
 therefore leaves the previous version in force: a reader never sees a
 partial or doubled table, and a rerun simply commits the next version.
 Earlier versions stay in place as history, like a table log; removing
@@ -29,6 +31,8 @@ from layerkit.session import storage_root
 
 _SUCCESS = "_SUCCESS"
 _VERSION_PREFIX = "v"
+#: Marker files reserving a version number (hidden from Spark's file listing).
+_CLAIM_PREFIX = "_claim_v"
 
 #: Parquet settings that keep pre-1900 instants exact: 64-bit microsecond
 #: timestamps (which filters can also be pushed into) and no Julian
@@ -156,19 +160,39 @@ class TableStore:
                 raise SchemaMismatchError(
                     f"{layer}.{name}: stored {stored.simpleString()} differs from {df.schema.simpleString()}"
                 )
-        if self.fmt == "parquet":
-            taken = [n for n, _ in self._versions(layer, name)]
-            target = self._version_path(layer, name, (taken[-1] if taken else 0) + 1)
-            mode = "errorifexists"
-        else:
-            target = self.path(layer, name)
-            mode = "overwrite"
-        writer = df.write.format(self.fmt).mode(mode)
+        if self.fmt != "parquet":
+            self._save(df.write.format(self.fmt).mode("overwrite"), partition_by, self.path(layer, name))
+            return self.spark.read.format(self.fmt).load(self.path(layer, name))
+        target = self._version_path(layer, name, self._claim_version(layer, name))
+        self._save(df.write.format(self.fmt).mode("errorifexists"), partition_by, target)
+        return self.spark.read.format(self.fmt).load(target)
+
+    def _claim_version(self, layer: str, name: str) -> int:
+        """Reserve the next version number with an exclusive marker file.
+
+        ``createNewFile`` succeeds for exactly one caller, so concurrent
+        writers of one table never share a version folder.
+        """
+        fs, table = self._fs(self.path(layer, name))
+        fs.mkdirs(table)
+        number = max([n for n, _ in self._versions(layer, name)] + self._claims(layer, name) + [0]) + 1
+        Path = self.spark._jvm.org.apache.hadoop.fs.Path
+        while not fs.createNewFile(Path(table, f"{_CLAIM_PREFIX}{number:06d}")):
+            number += 1
+        return number
+
+    def _claims(self, layer: str, name: str) -> list[int]:
+        fs, table = self._fs(self.path(layer, name))
+        if not fs.exists(table):
+            return []
+        labels = [status.getPath().getName() for status in fs.listStatus(table)]
+        return [int(x[len(_CLAIM_PREFIX) :]) for x in labels if x.startswith(_CLAIM_PREFIX) and x[len(_CLAIM_PREFIX) :].isdigit()]
+
+    def _save(self, writer, partition_by: Sequence[str], target: str) -> None:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         with historic_timestamp_writes(self.spark):
             writer.save(target)
-        return self.spark.read.format(self.fmt).load(target)
 
     def create_empty(self, schema: StructType, layer: str, name: str) -> bool:
         """Create the table with ``schema`` and no rows unless it exists.

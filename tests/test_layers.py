@@ -180,3 +180,11 @@ def test_failing_silver_keeps_previous_gold(spark, clean_landing, small_landing,
     result = refresh.refresh_layers(spark, small_landing, store, start_layer="silver")
     assert result.failed_layer == "silver"
     assert_same_rows(spark_rows(store.read("gold", "grouped_immigration_data")), before)
+
+
+def test_concurrent_writers_of_one_table_each_commit_a_version(spark, store):
+    from layerkit.plans.concurrency import run_concurrently
+
+    results = run_concurrently([lambda i=i: store.overwrite(spark.range(i + 1), "bronze", "t").count() for i in range(4)])
+    assert sorted(results) == [1, 2, 3, 4]
+    assert sorted(n for n, done in store._versions("bronze", "t") if done) == [1, 2, 3, 4]
