@@ -1,6 +1,7 @@
 """Unit tests of the operators on small rows built here, odd rows included."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -70,8 +71,6 @@ def test_text_files_parse_like_the_table(spark, landing):
     content = spark.read.parquet(f"{landing}/label_files.parquet").first().content
     folder = f"{storage_root(spark)}/text-files-{uuid.uuid4().hex}"
     fs_path = folder.replace("file:", "")
-    import os
-
     os.makedirs(fs_path)
     with open(f"{fs_path}/labels.sas", "w", newline="") as out:
         out.write(content)
@@ -178,3 +177,20 @@ def test_enrich_is_inner_and_case_insensitive_without_trimming(spark):
 def test_airport_lookup_is_exact(spark, landing):
     assert ports.airport_by_iata(spark, landing, "no such code").count() == 0
     assert ports.airport_by_iata(spark, landing, "los").where(F.col("iata_code") != "los").count() == 0
+
+
+def test_lookup_changes_between_versions(spark):
+    # Made-up description texts: code 2 relabelled, code 3 removed, code 4 added, code 5 with two labels.
+    old = "I94CIT\n 1 = 'A'\n 2 = 'B'\n 3 = 'C'\n 5 = 'E'\n 5 = 'F' ;"
+    new = "I94CIT\n 1 = 'A'\n 2 = 'B2'\n 4 = 'D'\n 5 = 'F'\n 5 = 'E' ;"
+    frame = lambda text: spark.createDataFrame([(text,)], "content string")
+    got = ports.lookup_changes(
+        frame(old + "\nI94PORT ;\nI94MODE ;\nI94ADDR ;\nI94VISA ;"),
+        frame(new + "\nI94PORT ;\nI94MODE ;\nI94ADDR ;\nI94VISA ;"),
+    )
+    rows = sorted((r.lookup, r.code, r.change, r.old_value, r.new_value) for r in got.collect())
+    assert rows == [
+        ("i94cit_res", "2", "relabelled", "B", "B2"),
+        ("i94cit_res", "3", "removed", "C", None),
+        ("i94cit_res", "4", "added", None, "D"),
+    ]
