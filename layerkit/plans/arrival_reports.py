@@ -160,9 +160,10 @@ def approx_distinct_travellers_by_port(spark: SparkSession, landing: str, lg_k:
     """Estimated distinct admission numbers per port label (DataSketches HyperLogLog).
 
     Each task builds one sketch per label and the shuffle carries sketches,
-    not admission numbers.  Small groups stay in the sketch's exact coupon
-    list, so a label with a handful of travellers is counted exactly; large
-    ones carry about ``1.04 / sqrt(2**lg_k)`` relative error.  Numbers are
+    not admission numbers.  Small groups stay in the sketch's coupon list
+    (26-bit hashes that almost never collide), so a label with a handful of
+    travellers is counted essentially exactly; large ones carry about
+    ``1.04 / sqrt(2**lg_k)`` relative error.  Numbers are
     sketched by their text form, which is distinct for distinct values.
     """
     sketches = (
