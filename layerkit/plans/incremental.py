@@ -1,7 +1,7 @@
 """Incremental maintenance: keyed upserts and date-scoped gold refreshes.
 
-Both jobs consume the arrivals as monthly batches (by ``i94mon``, in
-ascending order), the way monthly landing files arrive.  Every batch
+Both jobs consume monthly arrivals files - a landing folder partitioned by
+``i94mon`` - in ascending month, the way monthly files arrive.  Every batch
 commits a complete table version or partition set, so a job stopped
 between batches resumes from committed state and a replayed batch changes
 nothing.
@@ -9,8 +9,6 @@ nothing.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +19,34 @@ from layerkit.plans.bronze import bronze_cities
 from layerkit.plans.gold import LAYER, add_city_population, documented, group_arrivals
 from layerkit.plans.schemas import ARRIVALS, GOLD_KEYS
 from layerkit.plans.silver import lookups_from_entries, silver_arrivals
-from layerkit.session import storage_root, use_utc
+from layerkit.session import use_utc
 from layerkit.sources.labels import lookup_entries
 from layerkit.sources.tables import TableStore
 
 
-def landing_id(landing: str) -> str:
-    """A short stable name for a landing folder, to keep its derived tables apart."""
-    return hashlib.sha1(landing.rstrip("/").encode()).hexdigest()[:12]
+def monthly_batches(spark: SparkSession, folder: str, month_col: str = "i94mon") -> list[tuple[float, DataFrame]]:
+    """The monthly files of a landing folder partitioned by ``month_col``, in ascending month.
 
-
-def batch_months(arrivals: DataFrame, month_col: str = "i94mon") -> list[float]:
-    """The batch keys present, ascending (a handful of values, one per monthly file)."""
-    return [r[0] for r in arrivals.select(month_col).distinct().orderBy(month_col).collect()]
+    Each batch reads only its own ``<month_col>=<value>`` folder (the month
+    column is restored from the folder name), so applying twelve files
+    reads the data once, not twelve times.  Only folder names are listed on
+    the Spark driver.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = f"{month_col}="
+    months = []
+    for status in fs.listStatus(root):
+        label = status.getPath().getName()
+        if status.isDirectory() and label.startswith(prefix):
+            value = label[len(prefix) :]
+            months.append((float(value), status.getPath().toString()))
+    batches = []
+    for month, path in sorted(months):
+        rows = spark.read.option("basePath", folder).parquet(path)
+        batches.append((month, rows.select(*[F.col(f.name).cast(f.dataType) for f in ARRIVALS.fields])))
+    return batches
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "cicid", version_col: str = "dtadfile") -> DataFrame:
@@ -55,18 +68,15 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "cicid", versi
     return merged.select("__row.*")
 
 
-def arrivals_cicid_upsert(spark: SparkSession, landing: str) -> DataFrame:
-    """Merge the monthly arrivals batches into a bronze table keyed by record id.
+def upsert_monthly_files(spark: SparkSession, folder: str, store: TableStore, table: str) -> DataFrame:
+    """Merge the monthly arrivals files of ``folder`` into ``table`` keyed by record id.
 
-    Each batch commits a new version of the target table; the result is the
-    final version: one row per ``cicid`` holding its latest filed record.
+    Starts from an empty target; each file commits a new version of the
+    target table, so the target holds one row per ``cicid`` after every
+    file, and the result is the final version.
     """
-    store = TableStore.for_session(spark)
-    table = "i94_immigration_by_cicid"
-    arrivals = raw.read_raw(spark, landing, raw.ARRIVALS)
     target = store.overwrite(spark.createDataFrame([], ARRIVALS), "bronze", table, allow_schema_change=True)
-    for month in batch_months(arrivals):
-        batch = arrivals.where(F.col("i94mon") == F.lit(month))
+    for _, batch in monthly_batches(spark, folder):
         target = store.overwrite(upsert_latest(target, batch), "bronze", table)
     return target
 
@@ -155,28 +165,24 @@ class GoldIncrementalRefresh:
         return self.store.read(LAYER, self.TABLE)
 
 
-def gold_incremental_refresh(spark: SparkSession, landing: str) -> DataFrame:
-    """Apply the arrivals month by month and return the maintained gold table.
+def refresh_gold_from_monthly_files(spark: SparkSession, folder: str, landing: str, root: str) -> DataFrame:
+    """Apply the monthly arrivals files of ``folder`` in ascending month; return the maintained gold.
 
-    The touched dates of one monthly file are at most a few months of days,
-    so their broadcast is bounded by the calendar, not by the data.
+    The lookups and cities come from ``landing``.  The touched dates of one
+    monthly file are at most a few months of days, so every list and
+    filter built from them is bounded by the calendar, not by the data.
     """
     use_utc(spark)
-    root = f"{storage_root(spark)}/incremental/{landing_id(landing)}/{uuid.uuid4().hex}"
     job = GoldIncrementalRefresh(
         spark,
         root,
         raw.read_raw(spark, landing, raw.LABEL_FILES),
         bronze_cities(raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)),
     )
-    arrivals = raw.read_raw(spark, landing, raw.ARRIVALS)
-    for month in batch_months(arrivals):
-        job.apply_file(arrivals.where(F.col("i94mon") == F.lit(month)), f"m{int(month):02d}")
+    for month, batch in monthly_batches(spark, folder):
+        job.apply_file(batch, f"m{int(month):02d}")
     return job.gold()
 
 
 #: The jobs of this module, each a function of (spark, landing folder).
-JOBS = (
-    "arrivals_cicid_upsert",
-    "gold_incremental_refresh",
-)
+JOBS = ()

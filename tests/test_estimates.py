@@ -1,6 +1,7 @@
 """Sketches, sampling, models and incremental jobs: laws and brute-force comparisons."""
 
 import math
+import uuid
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from layerkit.plans import arrival_reports as ar
 from layerkit.plans import incremental, models, oracles, silver
+from layerkit.session import storage_root
+from layerkit.sources.tables import TableStore
 from tests.helpers import assert_matches_sql
 
 
@@ -73,8 +76,25 @@ def test_preview_is_the_first_rows_by_record_id(spark, landing):
     assert sorted(got) == ids[:10]
 
 
+def _monthly_folder(spark, landing):
+    """The arrivals written as monthly files (one folder per i94mon), as they would land."""
+    folder = f"{storage_root(spark)}/monthly-{uuid.uuid4().hex}"
+    spark.read.parquet(f"{landing}/arrivals.parquet").write.partitionBy("i94mon").parquet(folder)
+    return folder
+
+
+def test_monthly_batches_come_in_month_order_with_all_columns(spark, small_landing):
+    batches = incremental.monthly_batches(spark, _monthly_folder(spark, small_landing))
+    months = [m for m, _ in batches]
+    assert months == sorted(months) and len(months) >= 2
+    arrivals = spark.read.parquet(f"{small_landing}/arrivals.parquet")
+    assert all(b.columns == arrivals.columns for _, b in batches)
+    assert sum(b.count() for _, b in batches) == arrivals.count()
+
+
 def test_upsert_keeps_latest_version_once(spark, small_landing):
-    out = incremental.arrivals_cicid_upsert(spark, small_landing)
+    store = TableStore(spark, f"{storage_root(spark)}/upsert-{uuid.uuid4().hex}")
+    out = incremental.upsert_monthly_files(spark, _monthly_folder(spark, small_landing), store, "by_cicid")
     arrivals = spark.read.parquet(f"{small_landing}/arrivals.parquet")
     assert out.count() == out.select("cicid").distinct().count() == arrivals.select("cicid").distinct().count()
     latest = arrivals.groupBy("cicid").agg(F.max("dtadfile").alias("latest"))
@@ -92,7 +112,9 @@ def test_upsert_replay_changes_nothing(spark, small_landing):
 
 
 def test_incremental_gold_equals_full_rebuild(spark, landing, duck):
-    assert_matches_sql(incremental.gold_incremental_refresh(spark, landing), duck, oracles.statement("gold_arrivals"))
+    root = f"{storage_root(spark)}/incremental-{uuid.uuid4().hex}"
+    gold = incremental.refresh_gold_from_monthly_files(spark, _monthly_folder(spark, landing), landing, root)
+    assert_matches_sql(gold, duck, oracles.statement("gold_arrivals"))
 
 
 def test_forecast_beats_repeating_last_week(spark, landing):
