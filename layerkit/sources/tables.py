@@ -44,6 +44,7 @@ HISTORIC_TIMESTAMP_CONF = {
 }
 
 
+_claim_lock = threading.Lock()
 _conf_lock = threading.Lock()
 _conf_users = 0
 _conf_saved: dict[str, str | None] = {}
@@ -170,16 +171,18 @@ class TableStore:
     def _claim_version(self, layer: str, name: str) -> int:
         """Reserve the next version number with an exclusive marker file.
 
-        ``createNewFile`` succeeds for exactly one caller, so concurrent
-        writers of one table never share a version folder.
+        Within one application claims are serialised by a lock; across
+        applications ``createNewFile`` is an exclusive create on HDFS, so
+        concurrent writers of one table never share a version folder.
         """
-        fs, table = self._fs(self.path(layer, name))
-        fs.mkdirs(table)
-        number = max([n for n, _ in self._versions(layer, name)] + self._claims(layer, name) + [0]) + 1
-        Path = self.spark._jvm.org.apache.hadoop.fs.Path
-        while not fs.createNewFile(Path(table, f"{_CLAIM_PREFIX}{number:06d}")):
-            number += 1
-        return number
+        with _claim_lock:
+            fs, table = self._fs(self.path(layer, name))
+            fs.mkdirs(table)
+            number = max([n for n, _ in self._versions(layer, name)] + self._claims(layer, name) + [0]) + 1
+            Path = self.spark._jvm.org.apache.hadoop.fs.Path
+            while not fs.createNewFile(Path(table, f"{_CLAIM_PREFIX}{number:06d}")):
+                number += 1
+            return number
 
     def _claims(self, layer: str, name: str) -> list[int]:
         fs, table = self._fs(self.path(layer, name))
