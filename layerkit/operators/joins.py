@@ -86,6 +86,7 @@ def enrich_ignore_case(
     exact: Sequence[tuple[str, str]] = (),
     distinct_result: bool = False,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join ``facts`` to ``dim`` on lower-cased text keys and add columns.
 
@@ -98,11 +99,13 @@ def enrich_ignore_case(
     distinct (an aggregate's output) the result is then distinct too;
     otherwise pass ``distinct_result`` to collapse equal output rows.
     Unmatched facts are dropped and the facts keep their own spelling.
+    ``dim_rows``, an upper bound on the dimension's rows when already known,
+    spares the count behind the broadcast check.
     """
     keys = [fold_case(d).alias(f"__k{i}") for i, (_, d) in enumerate(on)]
     keys += [F.col(d).alias(f"__e{i}") for i, (_, d) in enumerate(exact)]
     side = dim.select(*keys, *[F.col(c).alias(out) for c, out in take.items()]).distinct()
-    side = bounded_broadcast(side, max_rows=max_broadcast_rows)
+    side = bounded_broadcast(side, dim_rows, max_broadcast_rows)
     cond = [fold_case(F.col(f"__f.{f}")) == F.col(f"__d.__k{i}") for i, (f, _) in enumerate(on)]
     cond += [F.col(f"__f.{f}") == F.col(f"__d.__e{i}") for i, (f, _) in enumerate(exact)]
     out = facts.alias("__f").join(side.alias("__d"), cond, "inner").select(

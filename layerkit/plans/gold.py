@@ -52,7 +52,7 @@ def group_arrivals(silver: DataFrame) -> DataFrame:
     return keyed.groupBy(*GOLD_KEYS).agg(F.count(F.lit(1)).alias("count"))
 
 
-def add_city_population(grouped: DataFrame, cities: DataFrame) -> DataFrame:
+def add_city_population(grouped: DataFrame, cities: DataFrame, city_rows: int | None = None) -> DataFrame:
     """Join groups to cities on lower-cased state code and city; add the population.
 
     Groups are distinct on their keys, so joining the distinct
@@ -64,6 +64,7 @@ def add_city_population(grouped: DataFrame, cities: DataFrame) -> DataFrame:
         cities,
         on=[("application_state", "state_code"), ("application_city", "city")],
         take={"total_population": "total_city_population"},
+        dim_rows=city_rows,
     )
 
 

@@ -123,6 +123,7 @@ class GoldIncrementalRefresh:
         self.lookup_rows = row_counts(entries, "lookup")
         # Reduced once to its distinct join keys and populations, so every file reuses it.
         self.cities = cities.select("city", "state_code", "total_population").distinct().cache()
+        self.city_rows = self.cities.count()
 
     def _write_counts(self, counts: DataFrame) -> None:
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -153,7 +154,7 @@ class GoldIncrementalRefresh:
             .where(_in_days("arrival_date", touched))
         )
         summed = partial.groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
-        recomputed = documented(add_city_population(summed, self.cities))
+        recomputed = documented(add_city_population(summed, self.cities, self.city_rows))
         if self.store.exists(LAYER, self.TABLE):
             kept = self.store.read(LAYER, self.TABLE).where(~_in_days("arrival_date", touched))
             recomputed = kept.unionByName(recomputed)
