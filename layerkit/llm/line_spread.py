@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.common import durable
+from layerkit.operators.broadcast import bounded_broadcast
 
 #: 2^10 registers: a standard error of about 3 percent.
 SKETCH_BITS = 10
@@ -21,13 +22,12 @@ MARGIN = 0.2
 
 def line_key(line: Column) -> Column:
     """Hash of a line without the white space around it; null for a blank line."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int, site_col: str = "source") -> DataFrame:
-    """``line``: keys of the lines that occur on at least ``min_sites`` sites."""
-    lines = docs.select(F.col(site_col).alias("site"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
+def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """``line``: keys that occur on at least ``min_sites`` sites in ``lines`` (site, line)."""
     lines = lines.where("line is not null and site is not null")
     # A line that occurs less often than min_sites cannot be on as many sites.
     counted = (
@@ -49,12 +49,12 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, site_col: str
     without a site do not count.  Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    common = durable(widespread_lines(docs, min_sites, site_col))
-    keys = F.transform(F.split("text", "\n"), line_key)
-    hit = (
-        docs.select(F.col(id_col).alias("hit_id"), F.explode(F.array_distinct(keys)).alias("line"))
-        .join(common, "line", "left_semi").groupBy("hit_id").agg(F.collect_set("line").alias("cut"))
-    )
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
+    # Texts are split and hashed once; all counting works on the hashes.
+    hashed = durable(docs.select(F.col(id_col).alias("hit_id"), F.col(site_col).alias("site"), keys.alias("keys")))
+    lines = hashed.select("hit_id", "site", F.explode("keys").alias("line"))
+    common = durable(widespread_lines(lines.select("site", "line"), min_sites))
+    hit = lines.join(bounded_broadcast(common), "line", "left_semi").groupBy("hit_id").agg(F.collect_set("line").alias("cut"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("cut", line_key(line)), F.lit(False)))
     return (
