@@ -149,13 +149,12 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id") ->
         .select("shard", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_slot"))
     )
     in_slice = Window.partitionBy("shard", "slice").orderBy("order_key", id_col)
+    # What is derived from the text comes first, so that the text itself only moves if it is asked for.
+    measured = with_shard(docs.withColumns({"size": size, "text_crc32": F.crc32(text.cast("binary"))}))
     return (
-        with_shard(docs).withColumn("place", F.row_number().over(in_slice))
+        measured.withColumn("place", F.row_number().over(in_slice))
         .join(offsets, ["shard", "slice"])
-        .select(
-            *docs.columns, size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-            "shard", (F.col("first_slot") + F.col("place") - 1).cast("long").alias("slot"),
-        )
+        .select(*docs.columns, "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place") - 1).cast("long").alias("slot"))
     )
 
 
