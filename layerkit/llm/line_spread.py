@@ -37,7 +37,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     )
     counted = durable(counted)
     near = counted.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    exact = lines.join(near, "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= min_sites)
+    exact = lines.join(bounded_broadcast(near), "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= min_sites)
     return counted.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(exact.select("line"))
 
 
