@@ -48,10 +48,10 @@ def _gram_hashes(data: bytes) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window start of each span, and the hash of its anchor."""
+def spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window start of each span, its anchor's position and the anchor's hash."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     hashes = _gram_hashes(data)
     width = length - GRAM + 1
     # The smallest hash of each window, the leftmost if several: running minima from both ends of fixed blocks.
@@ -64,7 +64,7 @@ def spans(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     windows = len(data) - length + 1
     anchors = (np.minimum(backward[:windows], forward[width - 1 : width - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-    return first, np.r_[first[1:] - 1, windows - 1], hashes[anchors[first]].view(np.int64)
+    return first, np.r_[first[1:] - 1, windows - 1], anchors[first], hashes[anchors[first]].view(np.int64)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -134,19 +134,34 @@ def _intervals(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _document_spans(docs: DataFrame, length: int) -> DataFrame:
+    """Spans of all documents, each with hashes of its text and of the text on both sides of its anchor.
+
+    A window holds at least half of what the anchor leaves of it on one side, so equal
+    windows lie in spans that agree on that much before or after the anchor (0: not in the span).
+    """
+    side = (length - GRAM) // 2
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            columns: list[list[np.ndarray]] = [[] for _ in range(7)]
             for doc, text in zip(batch["id"], batch["text"]):
                 data = _encoded(text)
-                first, last, anchors = spans(data, length)
-                digests = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                found = (np.full(len(first), doc, np.int64), first, last, anchors, np.array(digests, np.uint64).view(np.int64))
-                for column, values in zip(columns, found):
+                first, last, at, anchors = spans(data, length)
+                hashes = [
+                    (
+                        digest(data[a : b + length]),
+                        digest(data[p - side : p]) if a <= p - side else 0,
+                        digest(data[p + GRAM : p + GRAM + side]) if p + GRAM + side <= b + length else 0,
+                    )
+                    for a, b, p in zip(first.tolist(), last.tolist(), at.tolist())
+                ]
+                whole = np.array(hashes, np.uint64).reshape(-1, 3).view(np.int64)
+                for column, values in zip(columns, (np.full(len(first), doc, np.int64), first, last, anchors, *whole.T)):
                     column.append(values)
-            yield pd.DataFrame(dict(zip(("id", "first", "last", "anchor", "span"), map(np.concatenate, columns))))
+            yield pd.DataFrame(dict(zip(("id", "first", "last", "anchor", "span", "left", "right"), map(np.concatenate, columns))))
 
-    return docs.mapInPandas(find, "id long, first int, last int, anchor long, span long")
+    return docs.mapInPandas(find, "id long, first int, last int, anchor long, span long, left long, right long")
 
 
 def _variant_matches(docs: DataFrame, variants: DataFrame, length: int) -> DataFrame:
@@ -189,10 +204,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
     texts = docs.select(F.col(id_col).cast("long").alias("id"), "text")
     long_enough = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull())
     found = durable(_document_spans(long_enough, length))
-    variants = found.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last")).alias("one"))
-    variants = durable(variants)
-    varied = variants.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = durable(variants.join(varied, "anchor").select("anchor", "span", "one.*"))
+    variants = durable(
+        found.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last", "left", "right")).alias("one"))
+    )
+    halves = F.array(*[F.when(F.col(f"one.{side}") != 0, F.xxhash64(F.lit(side), F.col(f"one.{side}"))) for side in ("left", "right")])
+    sides = variants.select("anchor", "span", F.explode(halves).alias("half")).where("half is not null")
+    shared = sides.groupBy("anchor", "half").count().where("count > 1").select("anchor", "half")
+    alike = sides.join(shared, ["anchor", "half"]).select("anchor", "span").distinct()
+    compared = durable(variants.join(alike, ["anchor", "span"]).select("anchor", "span", "one.id", "one.first", "one.last"))
     partly = _variant_matches(long_enough, compared, length)
     wholly = variants.where("n > 1").select("anchor", "span", F.lit(0).alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))
     removed = (
