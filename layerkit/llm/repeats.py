@@ -172,8 +172,8 @@ def _variant_matches(docs: DataFrame, variants: DataFrame, length: int) -> DataF
             rows = []
             for text, wanted in zip(batch["text"], batch["wanted"]):
                 data = _encoded(text)
-                rows.extend((w["anchor"], w["span"], data[w["first"] : w["last"] + length]) for w in wanted)
-            yield pd.DataFrame(rows, columns=["anchor", "span", "bytes"])
+                rows.extend((w["anchor"], w["span"], w["block"], data[w["first"] : w["last"] + length]) for w in wanted)
+            yield pd.DataFrame(rows, columns=["anchor", "span", "block", "bytes"])
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         # A variant that meets others in several blocks must not meet itself.
@@ -185,10 +185,11 @@ def _variant_matches(docs: DataFrame, variants: DataFrame, length: int) -> DataF
 
     wanted = variants.groupBy("id").agg(F.collect_list(F.struct("anchor", "span", "first", "last")).alias("wanted"))
     total = variants.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
-    texts = docs.join(wanted, "id").select("text", "wanted").mapInPandas(cut, "anchor long, span long, bytes binary")
+    blocks = in_pair_blocks(variants, ["anchor"], "span", VARIANTS)
+    wanted = blocks.groupBy("id").agg(F.collect_list(F.struct("anchor", "span", "block", "first", "last")).alias("wanted"))
+    texts = docs.join(wanted, "id").select("text", "wanted").mapInPandas(cut, "anchor long, span long, block int, bytes binary")
     task = F.pmod(F.xxhash64("anchor", "block"), F.lit(total // INDEX_BYTES + 1))
-    blocks = in_pair_blocks(durable(texts), ["anchor"], "span", VARIANTS)
-    return blocks.groupBy(task).applyInPandas(index, "anchor long, span long, `from` int, `to` int").distinct()
+    return texts.groupBy(task).applyInPandas(index, "anchor long, span long, `from` int, `to` int").distinct()
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -> DataFrame:
@@ -201,18 +202,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
     nothing.  Ids are whole numbers; rows that repeat an id or lack one are
     not told apart, so ids should be unique.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), "text")
-    long_enough = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull())
+    # One form of the texts serves both joins below, so that they are shuffled once. No id is the least number.
+    nobody = F.lit(-(2**63))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), nobody).alias("id"), "text")
+    long_enough = texts.where((F.octet_length("text") >= length) & (F.col("id") != nobody))
     found = durable(_document_spans(long_enough, length))
     variants = durable(
         found.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last", "left", "right")).alias("one"))
     )
-    halves = F.array(*[F.when(F.col(f"one.{side}") != 0, F.xxhash64(F.lit(side), F.col(f"one.{side}"))) for side in ("left", "right")])
-    sides = variants.select("anchor", "span", F.explode(halves).alias("half")).where("half is not null")
+    varied = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1").select("anchor")
+    varied = durable(variants.join(varied, "anchor").select("anchor", "span", "one.*"))
+    halves = F.array(*[F.when(F.col(side) != 0, F.xxhash64(F.lit(side), side)) for side in ("left", "right")])
+    sides = varied.select("anchor", "span", F.explode(halves).alias("half")).where("half is not null")
     shared = sides.groupBy("anchor", "half").count().where("count > 1").select("anchor", "half")
     alike = sides.join(shared, ["anchor", "half"]).select("anchor", "span").distinct()
-    compared = durable(variants.join(alike, ["anchor", "span"]).select("anchor", "span", "one.id", "one.first", "one.last"))
-    partly = _variant_matches(long_enough, compared, length)
+    compared = durable(varied.join(alike, ["anchor", "span"]).select("anchor", "span", "id", "first", "last"))
+    partly = _variant_matches(texts, compared, length)
     wholly = variants.where("n > 1").select("anchor", "span", F.lit(0).alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))
     removed = (
         found.join(partly.unionByName(wholly), ["anchor", "span"])
@@ -238,7 +243,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
             rows.append((len(data), len(data) - len(kept), n_spans, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(removed, "id", "left").withColumn("cut", cut("text", "cuts")).select(F.col("id").alias(id_col), "cut.*")
+    return texts.join(removed, "id", "left").withColumn("cut", cut("text", "cuts")).select(F.nullif("id", nobody).alias(id_col), "cut.*")
 
 
 def repeat_free_documents(spark: SparkSession, folder: str) -> DataFrame:
