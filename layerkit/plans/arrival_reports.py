@@ -83,9 +83,13 @@ def arrivals_stratified_sample(
     """Seeded Bernoulli sample of arrivals with a rate per visa class.
 
     Each row (repeats separately) is taken independently; rare classes get
-    higher rates to balance the sample.  Sampling happens inside each task.
+    higher rates to balance the sample.  The draw hashes the seed with the
+    row's file and place in it, so the same rows come back however Spark
+    splits the files.  Sampling happens inside each task.
     """
-    return _arrivals(spark, landing).sampleBy("i94visa", dict(rates), seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    rate = F.coalesce(*[F.when(F.col("i94visa") == visa, F.lit(float(r))) for visa, r in rates.items()], F.lit(0.0))
+    return _arrivals(spark, landing).where(F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53)) < rate)
 
 
 def arrival_date_range(spark: SparkSession, landing: str) -> DataFrame:
@@ -291,7 +295,7 @@ def gold_unmatched_cities(spark: SparkSession, landing: str) -> DataFrame:
 
 def _hit_flags(spark: SparkSession, landing: str) -> DataFrame:
     """Arrivals with, per decoded column, ``__hit_<col>`` TRUE when its code matches."""
-    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES)).cache()
+    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
     lookups = lookups_from_entries(entries)
     rows = row_counts(entries, "lookup")
     df = _arrivals(spark, landing)

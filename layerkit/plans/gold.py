@@ -145,6 +145,8 @@ def gold_monthly_partitioned_publish(spark: SparkSession, landing: str) -> DataF
     use_utc(spark)
     store = TableStore.for_session(spark)
     monthly = gold_from_raw(spark, landing).withColumn("arrival_month", F.trunc("arrival_date", "month"))
+    # Bring each month together, so that its files follow its size and not the number of tasks.
+    monthly = monthly.hint("rebalance", F.col("arrival_month"))
     return store.overwrite(monthly, LAYER, f"{TABLE}_by_month", partition_by=["arrival_month"])
 
 

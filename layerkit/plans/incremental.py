@@ -117,21 +117,15 @@ class GoldIncrementalRefresh:
         self.spark = spark
         self.counts_path = f"{root}/silver/arrival_counts_by_file"
         self.store = TableStore(spark, root)
-        # Parsed once and kept in memory: every file's decode broadcasts the same lookups.
-        entries = lookup_entries(lookups_text).cache()
+        entries = lookup_entries(lookups_text)
         self.lookups = lookups_from_entries(entries)
         self.lookup_rows = row_counts(entries, "lookup")
-        # Reduced once to its distinct join keys and populations, so every file reuses it.
-        self.cities = cities.select("city", "state_code", "total_population").distinct().cache()
+        self.cities = cities.select("city", "state_code", "total_population").distinct()
         self.city_rows = self.cities.count()
 
     def _write_counts(self, counts: DataFrame) -> None:
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            counts.write.mode("overwrite").partitionBy("arrival_month", "file_id").parquet(self.counts_path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("arrival_month", "file_id").parquet(self.counts_path)
 
     def apply_file(self, file_rows: DataFrame, file_id: str) -> list:
         """Count one file, store its counts, and recompute the gold dates it touches; returns those dates."""

@@ -2,8 +2,8 @@
 
 * ``departure_match_classifier`` - Spark ML logistic regression predicting
   whether an arrival will be matched to a departure record.
-* ``daily_arrivals_forecast`` - per-port daily forecasts from the median of
-  the recent daily counts (the forecast minimising absolute error).
+* ``daily_arrivals_forecast`` - per-port daily forecasts from the weighted
+  median of all earlier daily counts, recent days weighing most.
 * ``station_climate_clusters`` - Spark ML k-means over stations' monthly
   climate profiles, refined to an exact Lloyd fixed point.
 
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.dates import epoch_days_to_date
@@ -95,18 +95,19 @@ def departure_match_classifier(spark: SparkSession, landing: str, train_until: s
     Trained on earlier arrivals with facts known at arrival only (never the
     departure date, departure flags, match flag or filing date).
     """
-    examples = _match_examples(raw.read_raw(spark, landing, raw.ARRIVALS))
+    # Rates, indexes and every optimizer step read the examples: reduce the arrivals to them once.
+    examples = _match_examples(raw.read_raw(spark, landing, raw.ARRIVALS)).persist()
     cutoff = F.to_date(F.lit(train_until))
     train = examples.where(F.col("arrival") <= cutoff)
     score = examples.where(F.col("arrival") > cutoff)
-    rates, overall = visatype_rates(train)
-    # Every optimizer iteration rescans the training rows: spread them over all
-    # cores once and keep them in memory for the fit.
-    features = match_features(train, rates, overall).repartition(spark.sparkContext.defaultParallelism).cache()
     try:
+        rates, overall = visatype_rates(train)
+        # A few rows, one per class of admission; kept as values for the scoring below.
+        rates = spark.createDataFrame(rates.collect(), rates.schema)
+        features = match_features(train, rates, overall)
         model = departure_match_model(features).fit(features)
     finally:
-        features.unpersist()
+        examples.unpersist()
     scored = model.transform(match_features(score, rates, overall))
     return scored.select("cicid", vector_to_array("probability")[1].alias("probability"))
 
@@ -117,8 +118,8 @@ FORECAST_PORTS = 20
 FORECAST_TRAIN_UNTIL = dt.date(2016, 10, 31)
 FORECAST_FROM = dt.date(2016, 11, 1)
 FORECAST_TO = dt.date(2016, 12, 31)
-#: Recent days whose median daily count is the forecast level.
-LEVEL_DAYS = 14
+#: Days after which a daily count weighs half as much in the forecast level.
+HALF_LIFE_DAYS = 7.0
 
 
 def daily_port_counts(arrivals: DataFrame) -> DataFrame:
@@ -143,19 +144,26 @@ def daily_arrivals_forecast(
     train_until: dt.date = FORECAST_TRAIN_UNTIL,
     start: dt.date = FORECAST_FROM,
     end: dt.date = FORECAST_TO,
-    level_days: int = LEVEL_DAYS,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Daily forecasts for the busiest ports: the median of each port's last ``level_days`` daily counts.
+    """Daily forecasts for the busiest ports: the weighted median of all daily counts up to ``train_until``.
 
-    Empty days count as zero.  The median minimises absolute error and
-    shrugs off single unusual days, unlike repeating last week's values.
+    A count weighs half as much for each ``half_life`` days of age; empty days
+    count as zero.  The median minimises absolute error and shrugs off single
+    unusual days, unlike repeating last week's values.
     """
     counts = daily_port_counts(raw.read_raw(spark, landing, raw.ARRIVALS))
     top = busiest_ports(counts, train_until, ports)
-    window_start = train_until - dt.timedelta(days=level_days - 1)
-    history = top.select("i94port", F.explode(F.sequence(F.lit(window_start), F.lit(train_until))).alias("arrival_date"))
+    first_day = counts.where(F.col("arrival_date") <= F.lit(train_until)).agg(F.min("arrival_date")).first()[0] or train_until
+    history = top.select("i94port", F.explode(F.sequence(F.lit(first_day), F.lit(train_until))).alias("arrival_date"))
     filled = history.join(counts, ["i94port", "arrival_date"], "left").fillna(0, ["arrivals"])
-    level = filled.groupBy("i94port").agg(F.median("arrivals").cast("double").alias("forecast"))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(train_until), "arrival_date") / F.lit(half_life))
+    upward = Window.partitionBy("i94port").orderBy("arrivals", "arrival_date")
+    ranked = filled.withColumn("weight", weight).select(
+        "i94port", "arrivals", F.sum("weight").over(upward).alias("up_to"),
+        (F.sum("weight").over(Window.partitionBy("i94port")) / 2).alias("half"),
+    )
+    level = ranked.where("up_to >= half").groupBy("i94port").agg(F.min("arrivals").cast("double").alias("forecast"))
     return level.select(
         "i94port", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("arrival_date"), "forecast"
     )
@@ -193,27 +201,42 @@ def _centroids(assigned: DataFrame, k: int) -> list[list[float] | None]:
     return [found.get(i) for i in range(k)]
 
 
-def climate_clusters(profiles: DataFrame, k: int = CLUSTERS, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def climate_clusters(profiles: DataFrame, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """Cluster profiles with k-means, then iterate to an exact fixed point.
 
     Spark ML seeds and runs k-means; Lloyd rounds then repeat until every
     station sits with its nearest centroid, each centroid is the mean of its
     stations, and clusters are numbered by January mean.  Only the k
-    centroids reach the driver each round.
+    centroids reach the driver each round.  There is no limit on the rounds;
+    should they ever come back to earlier centroids, the job fails instead of
+    returning an unfinished assignment.
     """
-    profiles = profiles.cache()
+    profiles = profiles.persist()
+    try:
+        centroids = _settled_centroids(profiles, k, seed)
+    finally:
+        profiles.unpersist()
+    return profiles.select(*STATION, (_nearest(centroids) if len(centroids) > 1 else F.lit(0)).alias("cluster"))
+
+
+def _settled_centroids(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Centroids, by January mean, that are the means of the profiles nearest to them."""
     n = profiles.count()
     k = min(k, n)
     if k <= 1:
-        return profiles.select(*STATION, F.lit(0).alias("cluster"))
+        return []
     features = [f"m{m}" for m in MONTHS]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    seen = set()
+    while True:
         centroids = sorted(centroids, key=lambda c: c[0])
-        current = profiles.withColumn("cluster", _nearest(centroids)).cache()
+        state = tuple(map(tuple, centroids))
+        if state in seen:
+            raise RuntimeError("the clusters do not settle: the same centroids came back")
+        seen.add(state)
+        current = profiles.withColumn("cluster", _nearest(centroids))
         means = _centroids(current, k)
         if any(m is None for m in means):
             # An empty cluster restarts from the station farthest from its centroid.
@@ -224,13 +247,9 @@ def climate_clusters(profiles: DataFrame, k: int = CLUSTERS, seed: int = 7, max_
             m is not None and all(abs(a - b) <= 1e-12 * max(1.0, abs(b)) for a, b in zip(m, c))
             for m, c in zip(means, centroids)
         )
-        if assigned is not None:
-            assigned.unpersist()
-        assigned = current
         if stable:
-            break
+            return centroids
         centroids = means
-    return assigned.select(*STATION, "cluster")
 
 
 def station_climate_clusters(spark: SparkSession, landing: str, k: int = CLUSTERS) -> DataFrame:

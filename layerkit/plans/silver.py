@@ -82,11 +82,10 @@ def silver_arrivals(
 def silver_arrivals_from_raw(spark: SparkSession, landing: str, how: str = "inner") -> DataFrame:
     """The silver arrivals computed straight from the landing inputs.
 
-    The description files are parsed once and the entries (about a thousand
-    rows) kept in memory, so the six broadcast lookups and their row counts
-    share one read of the label files.
+    The description files (some 30 KB) are read on every run and never cached:
+    Spark would go on using cached labels after a file has changed.
     """
-    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES)).cache()
+    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
     return silver_arrivals(
         bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)),
         lookups_from_entries(entries),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 #: Session conf key naming the storage root of the layered tables.
-ROOT_CONF = "layerkit.storage.root"
+ROOT_CONF = "spark.layerkit.storage.root"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -26,7 +26,7 @@ def use_utc(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession, root: str | None = None) -> str:
     """Return the URI under which layered tables and stream state live.
 
-    Order of preference: an explicit ``root``; the ``layerkit.storage.root``
+    Order of preference: an explicit ``root``; the ``spark.layerkit.storage.root``
     session setting; the application's checkpoint folder (the shared folder
     a cluster names in ``spark.checkpoint.dir``); the SQL warehouse folder.
     """

@@ -3,15 +3,13 @@
 A table is addressed by ``(layer, name)`` and lives at ``<root>/<layer>/<name>``.
 
 With the default Parquet format every write of a table goes to a new
-version folder ``v000001``, ``v000002``, ...  A writer first reserves its
-number with an exclusive marker file (``_claim_v000002``), so concurrent
-writers never share a folder.  Spark's job commit writes ``_SUCCESS`` into
-the folder only after every task has committed, and readers take the
-highest version that has it.  A job stopped mid-write
-therefore leaves the previous version in force: a reader never sees a
-partial or doubled table, and a rerun simply commits the next version.
-Earlier versions stay in place as history, like a table log; removing
-them is an operational choice outside these jobs.
+version folder, named by time and a random part, so writers never share one.
+Spark's job commit writes ``_SUCCESS`` into the folder only after every task
+has committed, and readers take the newest version that has it.  A job stopped
+mid-write therefore leaves the previous version in force: a reader never sees
+a partial or doubled table, and a rerun simply commits the next version.  Of
+the versions that an application writes itself, the newest few stay; those of
+earlier applications are history that only their owner removes.
 
 With ``fmt="delta"`` (when the Delta Lake package is on the classpath)
 the table is written in place with ``mode("overwrite")``, and Delta's own
@@ -22,6 +20,8 @@ from __future__ import annotations
 
 import contextlib
 import threading
+import time
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,8 @@ from layerkit.session import storage_root
 
 _SUCCESS = "_SUCCESS"
 _VERSION_PREFIX = "v"
-#: Marker files reserving a version number (hidden from Spark's file listing).
-_CLAIM_PREFIX = "_claim_v"
+#: Versions of a table that one application leaves behind.
+KEEP_VERSIONS = 5
 
 #: Parquet settings that keep pre-1900 instants exact: 64-bit microsecond
 #: timestamps (which filters can also be pushed into) and no Julian
@@ -44,7 +44,9 @@ HISTORIC_TIMESTAMP_CONF = {
 }
 
 
-_claim_lock = threading.Lock()
+_written_lock = threading.Lock()
+#: Version folders this application has committed, oldest first, by table path.
+_written: dict[str, list[str]] = {}
 _conf_lock = threading.Lock()
 _conf_users = 0
 _conf_saved: dict[str, str | None] = {}
@@ -104,30 +106,21 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
-    def _versions(self, layer: str, name: str) -> list[tuple[int, bool]]:
-        """All version folders of a table, as (number, committed), ascending."""
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Version folders of a table, newest first, whether committed or not."""
         fs, table = self._fs(self.path(layer, name))
         if not fs.exists(table):
             return []
-        found = []
-        for status in fs.listStatus(table):
-            child = status.getPath()
-            label = child.getName()
-            if status.isDirectory() and label.startswith(_VERSION_PREFIX) and label[1:].isdigit():
-                committed = fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, _SUCCESS))
-                found.append((int(label[1:]), bool(committed)))
-        return sorted(found)
-
-    def _version_path(self, layer: str, name: str, number: int) -> str:
-        return f"{self.path(layer, name)}/{_VERSION_PREFIX}{number:06d}"
+        labels = [status.getPath().getName() for status in fs.listStatus(table) if status.isDirectory()]
+        return [f"{self.path(layer, name)}/{x}" for x in sorted(labels, reverse=True) if x.startswith(_VERSION_PREFIX)]
 
     def current_path(self, layer: str, name: str) -> str | None:
         """Folder of the newest committed version, or None when there is none."""
+        fs, table = self._fs(self.path(layer, name))
         if self.fmt != "parquet":
-            fs, table = self._fs(self.path(layer, name))
             return self.path(layer, name) if fs.exists(table) else None
-        committed = [n for n, done in self._versions(layer, name) if done]
-        return self._version_path(layer, name, committed[-1]) if committed else None
+        Path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return next((v for v in self.versions(layer, name) if fs.exists(Path(v, _SUCCESS))), None)
 
     # -- operations ------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -164,32 +157,20 @@ class TableStore:
         if self.fmt != "parquet":
             self._save(df.write.format(self.fmt).mode("overwrite"), partition_by, self.path(layer, name))
             return self.spark.read.format(self.fmt).load(self.path(layer, name))
-        target = self._version_path(layer, name, self._claim_version(layer, name))
+        target = f"{self.path(layer, name)}/{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         self._save(df.write.format(self.fmt).mode("errorifexists"), partition_by, target)
+        self._forget_old(self.path(layer, name), target)
         return self.spark.read.format(self.fmt).load(target)
 
-    def _claim_version(self, layer: str, name: str) -> int:
-        """Reserve the next version number with an exclusive marker file.
-
-        Within one application claims are serialised by a lock; across
-        applications ``createNewFile`` is an exclusive create on HDFS, so
-        concurrent writers of one table never share a version folder.
-        """
-        with _claim_lock:
-            fs, table = self._fs(self.path(layer, name))
-            fs.mkdirs(table)
-            number = max([n for n, _ in self._versions(layer, name)] + self._claims(layer, name) + [0]) + 1
-            Path = self.spark._jvm.org.apache.hadoop.fs.Path
-            while not fs.createNewFile(Path(table, f"{_CLAIM_PREFIX}{number:06d}")):
-                number += 1
-            return number
-
-    def _claims(self, layer: str, name: str) -> list[int]:
-        fs, table = self._fs(self.path(layer, name))
-        if not fs.exists(table):
-            return []
-        labels = [status.getPath().getName() for status in fs.listStatus(table)]
-        return [int(x[len(_CLAIM_PREFIX) :]) for x in labels if x.startswith(_CLAIM_PREFIX) and x[len(_CLAIM_PREFIX) :].isdigit()]
+    def _forget_old(self, table: str, target: str) -> None:
+        """Delete this application's own versions of a table beyond the newest :data:`KEEP_VERSIONS`."""
+        with _written_lock:
+            own = _written.setdefault(table, [])
+            own.append(target)
+            old, own[:] = own[:-KEEP_VERSIONS], own[-KEEP_VERSIONS:]
+        for version in old:
+            fs, path = self._fs(version)
+            fs.delete(path, True)
 
     def _save(self, writer, partition_by: Sequence[str], target: str) -> None:
         if partition_by:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("layerkit.storage.root", str(root / "store"))
+        .config("spark.layerkit.storage.root", str(root / "store"))
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getCheckpointDir():

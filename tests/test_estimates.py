@@ -59,6 +59,11 @@ def test_stratified_sample_obeys_its_laws(spark, landing):
     arrivals = spark.read.parquet(f"{landing}/arrivals.parquet")
     first = ar.arrivals_stratified_sample(spark, landing, seed=11)
     again = ar.arrivals_stratified_sample(spark, landing, seed=11)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")  # other file splits, same rows
+    try:
+        again = spark.createDataFrame(again.collect(), again.schema)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert first.exceptAll(arrivals).count() == 0
     assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
     sizes = {r.i94visa: r["count"] for r in arrivals.groupBy("i94visa").count().collect()}

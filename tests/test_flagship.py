@@ -1,10 +1,10 @@
 """The silver and gold arrivals jobs against their reference SQL."""
 
-import re
-
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from layerkit.plans import gold, oracles, silver
+from layerkit.plans import bronze, gold, oracles, silver
 from tests.helpers import assert_matches_sql
 
 
@@ -50,8 +50,17 @@ def test_gold_scan_is_pruned_and_filtered(spark, landing):
     assert "visatype" not in facts_scan and "admnum" not in facts_scan
 
 
-def test_label_file_is_read_once_per_silver_build(spark, landing):
-    plan = silver.silver_arrivals_from_raw(spark, landing)._jdf.queryExecution().executedPlan().toString()
-    # Every lookup scans one cached relation, itself built from a single scan of the label files.
-    assert plan.count("InMemoryTableScan") >= 6
-    assert len(set(re.findall(r"FileScan parquet \[content#(\d+)\]", plan))) == 1
+def test_changed_labels_show_in_the_same_session(spark, small_landing, tmp_path):
+    for name in ("arrivals", "city_demographics"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_landing}/{name}.parquet")
+    labels = pq.read_table(f"{small_landing}/label_files.parquet").to_pylist()
+
+    def visas(word):
+        edited = [{**row, "content": row["content"].replace("Pleasure", word)} for row in labels]
+        pq.write_table(pa.Table.from_pylist(edited), tmp_path / "label_files.parquet")
+        stored = bronze.bronze_lookups_load(spark, str(tmp_path)).where("lookup = 'i94visa'")
+        built = silver.silver_arrivals_from_raw(spark, str(tmp_path)), gold.gold_from_raw(spark, str(tmp_path))
+        return {r[0] for r in stored.select("value").collect()}, *[{r[0] for r in df.select("i94visa_value").distinct().collect()} for df in built]
+
+    assert all("Pleasure" in found for found in visas("Pleasure"))
+    assert all("Leisure" in found and "Pleasure" not in found for found in visas("Leisure"))

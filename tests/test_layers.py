@@ -11,7 +11,7 @@ from layerkit.plans import arrival_reports as ar
 from layerkit.plans import bronze, gold, oracles, refresh, silver, weather
 from layerkit.plans.schemas import ARRIVALS, LOOKUP
 from layerkit.session import storage_root
-from layerkit.sources.tables import SchemaMismatchError, TableStore
+from layerkit.sources.tables import KEEP_VERSIONS, SchemaMismatchError, TableStore
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 SQL_CASES = [
@@ -79,8 +79,8 @@ def store(spark):
 def test_uncommitted_version_is_ignored(spark, store):
     store.overwrite(spark.range(3), "bronze", "t")
     # A stopped writer leaves a version folder without its commit marker.
-    spark.range(100).write.parquet(store.path("bronze", "t") + "/v000002")
-    fs, p = store._fs(store.path("bronze", "t") + "/v000002/_SUCCESS")
+    spark.range(100).write.parquet(store.path("bronze", "t") + "/v99999999999999999999-stopped")
+    fs, p = store._fs(store.path("bronze", "t") + "/v99999999999999999999-stopped/_SUCCESS")
     fs.delete(p, False)
     assert store.read("bronze", "t").count() == 3
     assert store.overwrite(spark.range(5), "bronze", "t").count() == 5
@@ -187,4 +187,11 @@ def test_concurrent_writers_of_one_table_each_commit_a_version(spark, store):
 
     results = run_concurrently([lambda i=i: store.overwrite(spark.range(i + 1), "bronze", "t").count() for i in range(4)])
     assert sorted(results) == [1, 2, 3, 4]
-    assert sorted(n for n, done in store._versions("bronze", "t") if done) == [1, 2, 3, 4]
+    assert len(store.versions("bronze", "t")) == 4
+
+
+def test_versions_do_not_pile_up(spark, store):
+    for i in range(12):
+        store.overwrite(spark.range(i), "bronze", "t")
+    assert len(store.versions("bronze", "t")) == KEEP_VERSIONS
+    assert store.read("bronze", "t").count() == 11
