@@ -224,6 +224,26 @@ def stay_length_by_visa(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def stay_length_by_country(spark: SparkSession, landing: str) -> DataFrame:
+    """Exact median stay per country of citizenship, and the share of stays that outlast their permission.
+
+    The share covers stays whose ``dtaddto`` is a real ``mmddyyyy`` day.  The
+    median keeps a count per length of stay, so no group's rows are gathered.
+    """
+    stay = _stay()
+    valid = stay >= 0
+    until = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_timestamp("dtaddto", F.lit("MMddyyyy")).cast("date"))
+    return (
+        _silver(spark, landing)
+        .groupBy("i94cit_value")
+        .agg(
+            F.count_if(valid).alias("stays"),
+            F.median(F.when(valid, stay)).alias("median_stay"),
+            F.avg(F.when(valid, (F.col("depdate") > until).cast("int"))).alias("overstay_share"),
+        )
+    )
+
+
 def stay_length_quantiles_by_visa(spark: SparkSession, landing: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile stay per visa class (rank error about 1/``accuracy``).
 
@@ -505,4 +525,5 @@ JOBS = (
     "sas_days_to_dates",
     "port_visa_mix",
     "visa_overstays",
+    "stay_length_by_country",
 )

@@ -31,6 +31,8 @@ from layerkit.session import storage_root
 
 _SUCCESS = "_SUCCESS"
 _VERSION_PREFIX = "v"
+#: Folder inside a version for appended batches (hidden when Spark lists the version itself).
+_APPENDED = "_appended"
 #: Versions of a table that one application leaves behind.
 KEEP_VERSIONS = 5
 
@@ -131,7 +133,35 @@ class TableStore:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.format(self.fmt).load(path)
+        table = self.spark.read.format(self.fmt).load(path)
+        batches = self._appended(path) if self.fmt == "parquet" else []
+        return table.unionByName(self.spark.read.schema(table.schema).parquet(*batches)) if batches else table
+
+    def _appended(self, version: str) -> list[str]:
+        """Completely written batches that were appended to a version."""
+        fs, folder = self._fs(f"{version}/{_APPENDED}")
+        if not fs.exists(folder):
+            return []
+        Path = self.spark._jvm.org.apache.hadoop.fs.Path
+        batches = [f"{version}/{_APPENDED}/{status.getPath().getName()}" for status in fs.listStatus(folder)]
+        return sorted(b for b in batches if fs.exists(Path(b, _SUCCESS)))
+
+    def append(self, df: DataFrame, layer: str, name: str, batch: str) -> None:
+        """Add ``df`` to the table as the batch of that name; writing a batch again replaces it.
+
+        Rows already stored stay untouched.  A missing table is created with
+        the columns of ``df``.
+        """
+        self.create_empty(df.schema, layer, name)
+        if self.fmt != "parquet":
+            # The table's own log drops a batch that it has already committed.
+            app, _, number = batch.rpartition("-")
+            df.write.format(self.fmt).mode("append").option("txnAppId", app).option("txnVersion", number).save(self.path(layer, name))
+            return
+        stored = self.read(layer, name).schema
+        if _shape(stored) != _shape(df.schema):
+            raise SchemaMismatchError(f"{layer}.{name}: stored {stored.simpleString()} differs from {df.schema.simpleString()}")
+        self._save(df.write.format(self.fmt).mode("overwrite"), (), f"{self.current_path(layer, name)}/{_APPENDED}/{batch}")
 
     def overwrite(
         self,

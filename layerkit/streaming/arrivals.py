@@ -4,14 +4,14 @@ All jobs read the landing folder with the declared 28-column schema (no
 inference), record their progress in a checkpoint folder, and write in a
 way that survives a restart at any point without losing or doubling rows:
 
-* plain appends go to the Parquet file sink, whose commit log makes each
+* deduplicated rows go to the Parquet file sink, whose commit log makes each
   micro-batch visible exactly once;
 * bounded stateful results (counts per day and port) are committed from
   ``foreachBatch`` as a new version of a table in a :class:`TableStore`,
   complete each time, so readers see one committed version and a replayed
   batch commits the same rows;
-* appended per-batch outputs (validated and quarantined rows) go to a
-  folder named by the batch id, replaced whole on a retry.
+* rows for the bronze and silver tables are appended to the store as batches
+  named by stream and batch id, replaced whole on a retry.
 
 Stateful operators keep their state in the RocksDB state store, which
 spills to local disk and checkpoints incrementally, so state keyed by
@@ -20,6 +20,7 @@ record id can outgrow executor memory.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,9 @@ from layerkit.plans.schemas import ARRIVALS
 from layerkit.plans.silver import ARRIVAL_DECODES, silver_arrivals
 from layerkit.sources.tables import TableStore
 
+#: The arrivals table of the bronze and silver layers.
+TABLE = "i94_immigration"
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -56,33 +60,29 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All ``batch_id=<id>`` folders under ``path`` (empty when none yet)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], f"{schema}, batch_id int")
-        raise
-
-
 # -- bronze append -------------------------------------------------------------
 
 
-def append_to_bronze(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    """Append every arrivals file to the bronze table through the exactly-once file sink."""
+def _append_each(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Run ``write(rows, batch)`` for every micro-batch; a batch repeated after a restart keeps its name."""
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (
-        arrivals_stream(spark, source, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write(batch, f"{run}-{batch_id}"))
         .trigger(availableNow=True)
-        .start(table)
+        .start()
     )
     return run_available(query)
 
 
+def append_to_bronze(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Append every arrivals file to bronze ``i94_immigration``, each micro-batch exactly once."""
+    stream = arrivals_stream(spark, source, max_files_per_trigger)
+    return _append_each(stream, checkpoint, lambda rows, batch: store.append(rows, "bronze", TABLE, batch))
+
+
 # -- dedup ---------------------------------------------------------------------------
 
 
@@ -237,28 +237,23 @@ def silver_incremental(
     source: str,
     lookups: Mapping[str, DataFrame],
     lookup_rows: Mapping[str, int],
-    table: str,
+    store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Decode each micro-batch as the silver build does and append it.
+    """Decode each micro-batch as the silver build does and append it to silver ``i94_immigration``.
 
     Stream-static broadcast joins against the fixed lookups: the stream is
     never shuffled and no state is kept.
     """
     decoded = silver_arrivals(arrivals_stream(spark, source, max_files_per_trigger), lookups, lookup_rows)
-    query = (
-        decoded.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    return run_available(query)
+    return _append_each(decoded, checkpoint, lambda rows, batch: store.append(rows, "silver", TABLE, batch))
 
 
 # -- validation with quarantine ---------------------------------------------------------------
 
 QUARANTINE = "cicid double, reason string"
+QUARANTINE_TABLE = "i94_immigration_quarantine"
 
 
 def failure_reason(df: DataFrame) -> F.Column:
@@ -292,32 +287,26 @@ def quarantine_invalid(
     source: str,
     lookups: Mapping[str, DataFrame],
     lookup_rows: Mapping[str, int],
-    silver_table: str,
-    quarantine_table: str,
+    store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Pass valid arrivals to silver and quarantine the rest with a reason, per micro-batch."""
+    """Append valid arrivals to silver ``i94_immigration`` and the rest, with a reason, to its quarantine table."""
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, name: str) -> None:
         batch = batch.persist()
         try:
             good, bad = validate_batch(batch, lookups, lookup_rows)
-            good.write.mode("overwrite").parquet(f"{silver_table}/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_table}/batch_id={batch_id}")
+            store.append(good, "silver", TABLE, name)
+            store.append(bad, "silver", QUARANTINE_TABLE, name)
         finally:
             batch.unpersist()
 
-    query = (
-        arrivals_stream(spark, source, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(each)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_available(query)
+    return _append_each(arrivals_stream(spark, source, max_files_per_trigger), checkpoint, each)
 
 
-def quarantined(spark: SparkSession, quarantine_table: str) -> DataFrame:
+def quarantined(spark: SparkSession, store: TableStore) -> DataFrame:
     """All quarantined rows so far."""
-    return _read_batches(spark, quarantine_table, QUARANTINE).select("cicid", "reason")
+    if not store.exists("silver", QUARANTINE_TABLE):
+        return spark.createDataFrame([], QUARANTINE)
+    return store.read("silver", QUARANTINE_TABLE)

@@ -21,6 +21,7 @@ CASES = [
     (ar.arrivals_monthly_by_port, "arrivals_monthly_by_port"),
     (ar.departure_match_rate, "departure_match_rate"),
     (ar.stay_length_by_visa, "stay_length_by_visa"),
+    (ar.stay_length_by_country, "stay_length_by_country"),
     (ar.top_ports_by_month, "top_ports_by_month"),
     (ar.origin_residence_mismatch, "origin_residence_mismatch"),
     (ar.gold_unmatched_cities, "gold_unmatched_cities"),

@@ -35,24 +35,24 @@ def run(spark, landing):
     return {
         "source": f"{base}/landing",
         "table": f"{base}/table",
-        "side": f"{base}/side",
         "checkpoint": f"{base}/checkpoint",
         "add_wave": add_wave,
     }
 
 
 def _lookups(spark, landing):
-    entries = lookup_entries(spark.read.parquet(f"{landing}/label_files.parquet")).cache()
+    entries = lookup_entries(spark.read.parquet(f"{landing}/label_files.parquet"))
     return lookups_from_entries(entries), row_counts(entries, "lookup")
 
 
 def test_bronze_append_is_exactly_once_across_restarts(spark, landing, duck, run):
+    store = TableStore(spark, run["table"])
     run["add_wave"](0)
-    streams.append_to_bronze(spark, run["source"], run["table"], run["checkpoint"], 2)
-    streams.append_to_bronze(spark, run["source"], run["table"], run["checkpoint"], 2)  # restart, nothing new
+    streams.append_to_bronze(spark, run["source"], store, run["checkpoint"], 2)
+    streams.append_to_bronze(spark, run["source"], store, run["checkpoint"], 2)  # restart, nothing new
     run["add_wave"](1)
-    streams.append_to_bronze(spark, run["source"], run["table"], run["checkpoint"], 2)
-    assert_matches_sql(spark.read.parquet(run["table"]), duck, oracles.statement("raw_arrivals"))
+    streams.append_to_bronze(spark, run["source"], store, run["checkpoint"], 2)
+    assert_matches_sql(store.read("bronze", "i94_immigration"), duck, oracles.statement("raw_arrivals"))
 
 
 def test_dedup_keeps_one_row_per_record_id_across_restarts(spark, landing, run):
@@ -78,23 +78,24 @@ def test_running_daily_counts_equal_batch_counts(spark, landing, duck, run):
 
 def test_silver_incremental_equals_silver_build(spark, landing, duck, run):
     lookups, rows = _lookups(spark, landing)
+    store = TableStore(spark, run["table"])
     run["add_wave"](0)
-    streams.silver_incremental(spark, run["source"], lookups, rows, run["table"], run["checkpoint"], 2)
+    streams.silver_incremental(spark, run["source"], lookups, rows, store, run["checkpoint"], 2)
     run["add_wave"](1)
-    streams.silver_incremental(spark, run["source"], lookups, rows, run["table"], run["checkpoint"], 2)
-    assert_matches_sql(spark.read.parquet(run["table"]), duck, oracles.statement("silver_arrivals"))
+    streams.silver_incremental(spark, run["source"], lookups, rows, store, run["checkpoint"], 2)
+    assert_matches_sql(store.read("silver", "i94_immigration"), duck, oracles.statement("silver_arrivals"))
 
 
 def test_quarantine_and_silver_partition_the_input(spark, landing, duck, run):
     lookups, rows = _lookups(spark, landing)
+    store = TableStore(spark, run["table"])
     run["add_wave"](0)
+    streams.quarantine_invalid(spark, run["source"], lookups, rows, store, run["checkpoint"], 3)
     run["add_wave"](1)
-    streams.quarantine_invalid(
-        spark, run["source"], lookups, rows, run["table"], run["side"], run["checkpoint"], 3
-    )
-    bad = streams.quarantined(spark, run["side"])
+    streams.quarantine_invalid(spark, run["source"], lookups, rows, store, run["checkpoint"], 3)  # restart
+    bad = streams.quarantined(spark, store)
     assert_matches_sql(bad, duck, oracles.statement("quarantine_reasons"))
-    good = spark.read.parquet(run["table"]).drop("batch_id")
+    good = store.read("silver", "i94_immigration")
     assert_same_rows(spark_rows(good), spark_rows(silver.silver_arrivals_from_raw(spark, landing)))
 
 
