@@ -195,3 +195,21 @@ def test_versions_do_not_pile_up(spark, store):
         store.overwrite(spark.range(i), "bronze", "t")
     assert len(store.versions("bronze", "t")) == KEEP_VERSIONS
     assert store.read("bronze", "t").count() == 11
+
+
+def test_weather_join_by_hand(spark):
+    import datetime as dt
+
+    day, other = dt.date(2016, 3, 1), dt.date(2016, 3, 2)
+    counts = spark.createDataFrame(
+        [("Boston", day, 5, 100), ("Boston", day, 5, 200), ("BOSTON", other, 7, 100), ("Reno", day, 2, None), (None, day, 1, None)],
+        "application_city string, arrival_date date, count long, total_city_population int",
+    )
+    noon, midnight = dt.datetime(2016, 3, 1, 12, tzinfo=dt.timezone.utc), dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc)
+    readings = spark.createDataFrame(
+        [("boston", midnight, 1.5), ("Boston", midnight, 1.5), ("Boston", noon, 9.0), ("RENO", midnight, float("nan")), ("Reno", midnight, 4.0)],
+        "city string, dt timestamp, averagetemperature double",
+    )
+    # Two populations and two equal readings give one row; a NaN reading is kept; other days and unknown cities go.
+    expected = [("Boston", day, 5, 1.5), ("Reno", day, 2, float("nan")), ("Reno", day, 2, 4.0)]
+    assert_same_rows(spark_rows(gold.gold_arrivals_with_weather(counts, readings)), expected)
