@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.common import durable
+from layerkit.operators.broadcast import bounded_broadcast
 
 #: Pages' worth of trust in the wider group's expectations.
 PRIOR_PAGES = 5.0
@@ -61,6 +62,7 @@ def language_profiles(docs: DataFrame, lang_col: str = "lang", max_texts: int =
                 yield pd.DataFrame({"lang": lang, "gram": list(grams), "n": list(grams.values())})
 
     counts = labelled.select("lang", "text").mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = durable(counts)
     profiles: dict[str, dict[str, float]] = {}
     langs = [r.lang for r in counts.select("lang").distinct().collect()]
     for lang in sorted(langs):
@@ -134,9 +136,9 @@ def identify_languages(pages: DataFrame, profiles: dict[str, dict[str, float]])
         F.zip_with(_leaning(F.col("sums"), crawl_shares), crawl_shares, lambda a, b: a / b).alias("declared_likelihood"),
     )
     joined = (
-        evidence.join(by_declared, F.col("declared") == F.col("known_declared"))
-        .join(by_suffix, F.col("suffix") == F.col("known_suffix"))
-        .join(by_host, F.col("host") == F.col("known_host"))
+        evidence.join(bounded_broadcast(by_declared), F.col("declared") == F.col("known_declared"))
+        .join(bounded_broadcast(by_suffix), F.col("suffix") == F.col("known_suffix"))
+        .join(bounded_broadcast(by_host), F.col("host") == F.col("known_host"))
     )
     prior = _leaning(F.col("host_sums"), F.col("suffix_shares"), F.col("share"))
     fused = F.zip_with(F.zip_with(prior, "declared_likelihood", lambda a, b: a * b), "text_likelihood", lambda a, b: a * b)
