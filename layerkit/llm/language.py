@@ -28,8 +28,9 @@ PRIOR_PAGES = 5.0
 EVIDENCE_GRAMS = 30
 #: Letter groups a language profile keeps.
 PROFILE_GRAMS = 20_000
-_HIDDEN = re.compile(r"<(script|style|nav|noscript|template)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
-_TAG = re.compile(r"<[^>]*>")
+# What is left open runs to the end of the page; this also keeps the search linear.
+_HIDDEN = re.compile(r"<(script|style|nav|noscript|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.S | re.I)
+_TAG = re.compile(r"<[a-z/!?][^>]*(?:>|\Z)", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 

@@ -32,7 +32,8 @@ LOOK_ALIKES = {
 #: Costs (in nats): a swapped letter, a look-alike that stands for none, a dropped separator, each letter too many.
 SWAP, PART, DROP, REPEAT = 1.0, 10.0, 1.0, 0.5
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s'’]*[\d@$!|+(€£_.*\-]+[^\W\d_]|^[\d@$!|+(€£]+[^\W\d_]|([^\W\d_])\1\1")
+# Possessive repeats keep the search linear on long runs of signs.
+_DISGUISED = re.compile(r"[^\W\d_][^\w\s'’]*+[\d@$!|+(€£_.*\-]*+(?<=[\d@$!|+(€£_.*\-])[^\W\d_]|^[\d@$!|+(€£]+[^\W\d_]|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\w)[^\W_]([\s.*_\-]{1,2})(?:[^\W_]\1){2,}[^\W_](?!\w)")
 #: Tokens remembered by one task.
 MEMORY = 500_000
@@ -57,7 +58,7 @@ class CharacterModel:
 
 def restore(token: str, model: CharacterModel) -> str:
     """The likeliest plain text behind a lower-case token: the cheapest path through its lattice."""
-    best = {"  ": (0.0, "")}
+    best: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
     for run in re.finditer(r"(.)\1*", token, re.DOTALL):
         char, n = run[1], len(run[0])
         if char.isalpha():
@@ -66,17 +67,22 @@ def restore(token: str, model: CharacterModel) -> str:
             letters = LOOK_ALIKES.get(char, "")
             edges = [(" ", PART if letters else 0.0), ("", PART if letters else DROP)]
             edges += [(c * min(n, 2), SWAP * min(n, 2)) for c in letters]
-        reached: dict[str, tuple[float, str]] = {}
-        for state, (cost, text) in best.items():
+        reached: dict[str, tuple[float, tuple]] = {}
+        for state, (cost, path) in best.items():
             for out, extra in edges:
                 total, last = cost + extra, state
                 for c in out:
                     if c != " " or last[1] != " ":
                         total, last = total + model.cost(last + c), last[1] + c
                 if last not in reached or total < reached[last][0]:
-                    reached[last] = (total, text + out)
+                    reached[last] = (total, (path, out))
         best = reached
-    return min((cost + (model.cost(state + " ") if state[1] != " " else 0), text) for state, (cost, text) in best.items())[1]
+    ends = {state: cost + (model.cost(state + " ") if state[1] != " " else 0) for state, (cost, _) in best.items()}
+    path, text = best[min(ends, key=lambda state: (ends[state], state))][1], []
+    while path:
+        path, out = path
+        text.append(out)
+    return "".join(reversed(text))
 
 
 def plain_text(text: str, model: CharacterModel) -> str:

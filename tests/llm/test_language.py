@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from layerkit.llm.language import identify_languages, language_profiles
+from layerkit.llm.language import identify_languages, language_profiles, page_text
 
 WORDS = {
     "de": "der die und nicht straße wasser haus zwischen schön arbeit".split(),
@@ -40,5 +40,12 @@ def test_evidence_is_joined(spark, profiles):
     assert all(0 < r.probability <= 1 for r in got.values())
 
 
+def test_visible_text_of_broken_markup():
+    assert page_text("<p>1 < 2</p><nav>menu</nav><!-- no -->end").split() == ["1", "<", "2", "end"]
+    assert page_text("seen<script>var x = '<p>'").split() == ["seen"]
+    assert page_text("<nav>" * 200_000 + "<" * 200_000).split() == []
+    assert page_text(None) == ""
+
+
 def test_empty_table(spark, profiles):
     assert identify_languages(spark.createDataFrame([], "page_id long, url string, html string"), profiles).collect() == []

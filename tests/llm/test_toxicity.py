@@ -35,6 +35,14 @@ def test_disguised_words_are_restored(docs):
     assert plain_text("You S N I V V E K, go", model) == "you snivvek, go"
 
 
+def test_very_long_tokens_take_linear_time(docs):
+    model = character_model(docs)
+    rng = random.Random(3)
+    assert plain_text("a" + "-" * 300_000, model) == "a" + "-" * 300_000
+    restored = restore("".join(rng.choices("abcdefghij0123456789+/", k=100_000)), model)
+    assert len(restored) > 50_000
+
+
 def test_held_out_texts_are_told_apart(spark, docs, corpus):
     labels = docs.selectExpr("doc_id", "cast(toxicity as int) toxic").where("doc_id % 3 != 0").union(spark.sql("select 5000L, 1 union all select null, null"))
     model = fit_toxicity(docs, labels)
