@@ -60,23 +60,23 @@ def write_lookups(store: TableStore, label_files: DataFrame) -> DataFrame:
     return out
 
 
-def write_bronze(spark: SparkSession, landing: str, store: TableStore) -> None:
-    """Write all nine bronze tables from the landing folder; independent writes run side by side."""
+def write_bronze(spark: SparkSession, landing: str, store: TableStore, read: raw.Reader = raw.read_raw) -> None:
+    """Write all nine bronze tables from the inputs that ``read`` finds; independent writes run side by side."""
     run_concurrently(
         [
             lambda: store.overwrite(
-                bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)), LAYER, "i94_immigration"
+                bronze_arrivals(read(spark, landing, raw.ARRIVALS)), LAYER, "i94_immigration"
             ),
             lambda: store.overwrite(
-                bronze_airports(raw.read_raw(spark, landing, raw.AIRPORT_CODES)), LAYER, "airport_codes"
+                bronze_airports(read(spark, landing, raw.AIRPORT_CODES)), LAYER, "airport_codes"
             ),
             lambda: store.overwrite(
-                bronze_cities(raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)), LAYER, "us_city_demographic"
+                bronze_cities(read(spark, landing, raw.CITY_DEMOGRAPHICS)), LAYER, "us_city_demographic"
             ),
             lambda: store.overwrite(
-                bronze_temperatures(raw.read_raw(spark, landing, raw.CITY_TEMPERATURES)), LAYER, "world_temperature"
+                bronze_temperatures(read(spark, landing, raw.CITY_TEMPERATURES)), LAYER, "world_temperature"
             ),
-            lambda: write_lookups(store, raw.read_raw(spark, landing, raw.LABEL_FILES)),
+            lambda: write_lookups(store, read(spark, landing, raw.LABEL_FILES)),
         ]
     )
 

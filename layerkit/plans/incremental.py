@@ -1,49 +1,50 @@
-"""Incremental maintenance: keyed upserts and date-scoped gold refreshes.
+"""Incremental maintenance: keyed upserts, version histories and date-scoped gold refreshes.
 
-Both jobs consume monthly arrivals files - a landing folder partitioned by
-``i94mon`` - in ascending month, the way monthly files arrive.  Every batch
-commits a complete table version or partition set, so a job stopped
-between batches resumes from committed state and a replayed batch changes
-nothing.
+All jobs consume monthly arrivals files - a landing folder partitioned by
+``i94mon`` - in ascending month, the way monthly files arrive.  A file rewrites
+only what it touches: the months that hold its record ids, or the arrival
+dates it has rows for.  A replayed file changes nothing, so a job stopped
+anywhere goes on by applying its last file again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerkit.operators.broadcast import row_counts
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import bronze_cities
-from layerkit.plans.gold import LAYER, add_city_population, documented, group_arrivals
-from layerkit.plans.schemas import ARRIVALS, GOLD_KEYS
+from layerkit.plans.gold import TABLE, add_city_population, documented, group_arrivals
+from layerkit.plans.schemas import ARRIVALS, GOLD, GOLD_KEYS, VERSION_COLUMNS
 from layerkit.plans.silver import lookups_from_entries, silver_arrivals
 from layerkit.session import use_utc
 from layerkit.sources.labels import lookup_entries
 from layerkit.sources.tables import TableStore
 
 
+def _month_folders(spark: SparkSession, folder: str, month_col: str = "i94mon") -> dict[float, str]:
+    """The ``<month_col>=<value>`` folders of ``folder`` by month, in ascending order; only names are listed."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()] if fs.exists(root) else []
+    prefix = f"{month_col}="
+    months = {float(p.getName()[len(prefix) :]): p.toString() for p in paths if p.getName().startswith(prefix)}
+    return dict(sorted(months.items()))
+
+
 def monthly_batches(spark: SparkSession, folder: str, month_col: str = "i94mon") -> list[tuple[float, DataFrame]]:
     """The monthly files of a landing folder partitioned by ``month_col``, in ascending month.
 
-    Each batch reads only its own ``<month_col>=<value>`` folder (the month
-    column is restored from the folder name), so applying twelve files
-    reads the data once, not twelve times.  Only folder names are listed on
-    the Spark driver.
+    Each batch reads only its own folder (the month column is restored from
+    the folder name), so applying twelve files reads the data once, not
+    twelve times.
     """
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = f"{month_col}="
-    months = []
-    for status in fs.listStatus(root):
-        label = status.getPath().getName()
-        if status.isDirectory() and label.startswith(prefix):
-            value = label[len(prefix) :]
-            months.append((float(value), status.getPath().toString()))
     batches = []
-    for month, path in sorted(months):
+    for month, path in _month_folders(spark, folder, month_col).items():
         rows = spark.read.option("basePath", folder).parquet(path)
         batches.append((month, rows.select(*[F.col(f.name).cast(f.dataType) for f in ARRIVALS.fields])))
     return batches
@@ -68,17 +69,99 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str = "cicid", versi
     return merged.select("__row.*")
 
 
+def add_versions(history: DataFrame, batch: DataFrame, key: str = "cicid", version_col: str = "dtadfile") -> DataFrame:
+    """``history`` with the rows of ``batch`` as further versions of their records.
+
+    Rows of one ``key`` with equal ``version_col`` (NULL equals NULL) are one
+    version; a stored row stays when a new one repeats it.  ``version`` counts
+    from 1 in order of ``version_col``, NULL first, ``replaced_on`` is the next
+    version's value and ``is_current`` marks the last.  Records without a row
+    in the batch keep their numbers.  Copies collapse before the window, which
+    therefore holds a record's versions and never its repeats.
+    """
+    columns = batch.columns
+    tagged = history.select(*columns, "version", "replaced_on", "is_current", F.lit(0).alias("__new")).unionByName(
+        batch.withColumn("__new", F.lit(1)), allowMissingColumns=True
+    )
+    stored_first = F.min_by(F.struct(*columns, "version", "replaced_on", "is_current"), "__new")
+    versions = tagged.groupBy(key, version_col).agg(stored_first.alias("__row"), F.max("__new").alias("__new"))
+    record = Window.partitionBy(key)
+    in_order = record.orderBy(F.col(version_col).asc_nulls_first())
+    following = F.lead(F.struct(version_col)).over(in_order)
+    numbered = versions.withColumns(
+        {"__touched": F.max("__new").over(record) == 1, "__number": F.row_number().over(in_order), "__next": following}
+    )
+    return numbered.select(
+        *[F.col(f"__row.{c}").alias(c) for c in columns],
+        F.when(F.col("__touched"), F.col("__number")).otherwise(F.col("__row.version")).alias("version"),
+        F.when(F.col("__touched"), F.col(f"__next.{version_col}")).otherwise(F.col("__row.replaced_on")).alias("replaced_on"),
+        F.when(F.col("__touched"), F.col("__next").isNull()).otherwise(F.col("__row.is_current")).alias("is_current"),
+    )
+
+
+class MonthlyTable:
+    """A bronze table of arrival records kept by file month, one stored table per month.
+
+    ``merge(stored, batch)`` combines stored rows with those of a file.  It sees
+    every stored row of the months in which a record of the file occurs; only
+    these months are written again.
+    """
+
+    def __init__(
+        self, store: TableStore, name: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        self.store, self.name, self.schema, self.merge = store, name, schema, merge
+
+    def _table(self, month: float) -> str:
+        return f"{self.name}/i94mon={month}"
+
+    def read(self, months: set[float] | None = None) -> DataFrame:
+        """The stored rows, of all months or of those given."""
+        spark = self.store.spark
+        stored = _month_folders(spark, self.store.path("bronze", self.name))
+        paths = [self.store.current_path("bronze", self._table(m)) for m in stored if months is None or m in months]
+        paths = [p for p in paths if p]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def apply_file(self, batch: DataFrame) -> list[float]:
+        """Merge one file; returns the months written."""
+        # Only ids and months are read to find what the file touches.
+        held = self.read().join(batch.select("cicid"), "cicid", "left_semi").select("i94mon")
+        months = {r[0] for r in held.union(batch.select("i94mon")).distinct().collect()}
+        merged = self.merge(self.read(months), batch)
+        merged = merged.persist() if len(months) > 1 else merged
+        try:
+            # The file's own month comes first, so a record that moves is never missing.
+            for month in sorted(months, reverse=True):
+                rows = merged.where(F.col("i94mon") == month)
+                self.store.overwrite(rows, "bronze", self._table(month), allow_schema_change=True)
+        finally:
+            merged.unpersist()
+        return sorted(months)
+
+
 def upsert_monthly_files(spark: SparkSession, folder: str, store: TableStore, table: str) -> DataFrame:
     """Merge the monthly arrivals files of ``folder`` into ``table`` keyed by record id.
 
-    Starts from an empty target; each file commits a new version of the
-    target table, so the target holds one row per ``cicid`` after every
-    file, and the result is the final version.
+    The table holds one row per ``cicid`` after every file; an absent one starts empty.
     """
-    target = store.overwrite(spark.createDataFrame([], ARRIVALS), "bronze", table, allow_schema_change=True)
+    target = MonthlyTable(store, table, ARRIVALS, upsert_latest)
     for _, batch in monthly_batches(spark, folder):
-        target = store.overwrite(upsert_latest(target, batch), "bronze", table)
-    return target
+        target.apply_file(batch)
+    return target.read()
+
+
+def record_version_history(spark: SparkSession, folder: str, store: TableStore, table: str) -> DataFrame:
+    """Add the monthly arrivals files of ``folder`` to ``table``, which keeps every version of each record.
+
+    The columns are those of the arrivals, ``version``, ``replaced_on`` and
+    ``is_current`` (see :func:`add_versions`); an absent table starts empty.
+    """
+    schema = StructType([*ARRIVALS.fields, *VERSION_COLUMNS.fields])
+    target = MonthlyTable(store, table, schema, add_versions)
+    for _, batch in monthly_batches(spark, folder):
+        target.apply_file(batch)
+    return target.read()
 
 
 def _month_folder(month) -> str:
@@ -93,40 +176,35 @@ def _in_days(column: str, days: list) -> F.Column:
     return test | F.col(column).isNull() if None in days else test
 
 
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` over exactly the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 class GoldIncrementalRefresh:
     """Keep the gold table current as monthly arrivals files come in.
 
     Gold counts are sums, so the silver rows received so far are kept as
     per-file partial counts: each file's decoded rows are counted per gold
     group and stored as that file's own partition (by arrival month and
-    file), which a replayed file rewrites exactly.  For each file the
-    arrival dates it touches - a calendar-bounded list of at most a few
-    months of days - are recomputed by summing every file's partial counts
-    for those dates (month folders pruned, then filtered to the days) and
-    joining the cities; gold is committed as a new version holding the
-    recomputed dates plus the stored rows of every other date, copied
-    unchanged.  Versions commit atomically (see
-    :class:`layerkit.sources.tables.TableStore`), so a job stopped at any
-    point resumes by replaying the file.  The per-file counts are far
-    smaller than the rows, so a recompute never rescans months of arrivals.
+    file), which a replayed file rewrites exactly.  The arrival dates that a
+    file touches - at most a few months of days - are then recomputed from
+    every file's partial counts for those dates.  Gold is partitioned by
+    arrival date, and only the touched dates are replaced; the files of all
+    others stay as they are.  A job stopped at any point, even while dates are
+    being replaced, resumes by replaying the file.
     """
 
-    TABLE = "grouped_immigration_data_incremental"
-
     def __init__(self, spark: SparkSession, root: str, lookups_text: DataFrame, cities: DataFrame) -> None:
         self.spark = spark
         self.counts_path = f"{root}/silver/arrival_counts_by_file"
-        self.store = TableStore(spark, root)
+        self.gold_path = f"{root}/gold/{TABLE}"
         entries = lookup_entries(lookups_text)
         self.lookups = lookups_from_entries(entries)
         self.lookup_rows = row_counts(entries, "lookup")
         self.cities = cities.select("city", "state_code", "total_population").distinct()
         self.city_rows = self.cities.count()
 
-    def _write_counts(self, counts: DataFrame) -> None:
-        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("arrival_month", "file_id").parquet(self.counts_path)
-
     def apply_file(self, file_rows: DataFrame, file_id: str) -> list:
         """Count one file, store its counts, and recompute the gold dates it touches; returns those dates."""
         counts = group_arrivals(silver_arrivals(file_rows, self.lookups, self.lookup_rows)).withColumns(
@@ -134,7 +212,7 @@ class GoldIncrementalRefresh:
         )
         counts = counts.persist()
         try:
-            self._write_counts(counts)
+            _replace_partitions(counts, self.counts_path, "arrival_month", "file_id")
             touched = [r[0] for r in counts.select("arrival_date").distinct().collect()]
         finally:
             counts.unpersist()
@@ -148,16 +226,14 @@ class GoldIncrementalRefresh:
             .where(_in_days("arrival_date", touched))
         )
         summed = partial.groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
-        recomputed = documented(add_city_population(summed, self.cities, self.city_rows))
-        if self.store.exists(LAYER, self.TABLE):
-            kept = self.store.read(LAYER, self.TABLE).where(~_in_days("arrival_date", touched))
-            recomputed = kept.unionByName(recomputed)
-        self.store.overwrite(recomputed, LAYER, self.TABLE)
+        recomputed = add_city_population(summed, self.cities, self.city_rows)
+        # Each date together, so that it gets a file of its own.
+        _replace_partitions(recomputed.hint("rebalance", F.col("arrival_date")), self.gold_path, "arrival_date")
         return touched
 
     def gold(self) -> DataFrame:
         """The current gold rows."""
-        return self.store.read(LAYER, self.TABLE)
+        return documented(self.spark.read.schema(GOLD).parquet(self.gold_path).select(*GOLD.fieldNames()))
 
 
 def refresh_gold_from_monthly_files(spark: SparkSession, folder: str, landing: str, root: str) -> DataFrame:
@@ -177,7 +253,3 @@ def refresh_gold_from_monthly_files(spark: SparkSession, folder: str, landing: s
     for month, batch in monthly_batches(spark, folder):
         job.apply_file(batch, f"m{int(month):02d}")
     return job.gold()
-
-
-#: The jobs of this module, each a function of (spark, landing folder).
-JOBS = ()

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import first_token, fold_case, last_token
 from layerkit.operators.broadcast import bounded_broadcast
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import lookup_table
+from layerkit.plans.silver import silver_arrivals_from_raw
+from layerkit.session import use_utc
 from layerkit.sources.labels import DEFAULT_MARKERS, label_entries, lookup_entries
 
 
@@ -104,6 +106,54 @@ def airport_by_iata(spark: SparkSession, landing: str, code: str = DEFAULT_IATA_
 
 
 
+def _words(text: Column | str) -> Column:
+    """Lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def match_port_cities(labels: DataFrame, cities: DataFrame) -> DataFrame:
+    """``labels`` (i94port_value and more) with the demographic city each one means: ``city_key``, ``state_key``.
+
+    A city fits when the label begins with all its words and its state code is
+    among the others.  A label without a comma that names no state at all also
+    fits a city whose words occur in one state only.  The city with most words
+    wins; a label that still fits several, or none, gives no row.  Every
+    beginning of a label is looked up by equality, so no label meets all cities.
+    """
+    city = F.array_join(_words("city"), " ")
+    known = cities.select(city.alias("city_key"), F.lower(F.trim("state_code")).alias("state_key")).where("city_key != ''").distinct()
+    states = known.groupBy("city_key").agg(F.collect_set("state_key").alias("city_states"))
+    codes = F.array(*[F.lit(r[0]) for r in known.select("state_key").distinct().collect()]).cast("array<string>")
+    n = F.size("words")
+    starts = (
+        labels.withColumn("words", _words("i94port_value")).where(n > 0)
+        .withColumn("n_words", F.explode(F.sequence(F.lit(1), n)))
+        .withColumn("city_key", F.array_join(F.slice("words", F.lit(1), F.col("n_words")), " "))
+        .withColumn("others", F.slice("words", F.col("n_words") + 1, n))
+        .join(bounded_broadcast(states), "city_key")
+    )
+    named = F.array_intersect("city_states", "others")
+    only = ~F.contains("i94port_value", F.lit(",")) & ~F.arrays_overlap("others", codes) & (F.size("city_states") == 1)
+    fits = starts.withColumn("fits", F.when(F.size(named) > 0, named).when(only, F.col("city_states"))).where("fits is not null")
+    best = fits.groupBy("i94port_value").agg(F.max_by(F.struct("city_key", "fits"), "n_words").alias("best"))
+    sole = best.where(F.size("best.fits") == 1).select("i94port_value", "best.city_key", F.col("best.fits")[0].alias("state_key"))
+    return labels.join(sole, "i94port_value").select("i94port_value", "city_key", "state_key", *[c for c in labels.columns if c != "i94port_value"])
+
+
+def port_city_recovery(spark: SparkSession, landing: str) -> DataFrame:
+    """Demographic city of the port labels whose arrivals gold loses, with the arrivals to be won back."""
+    use_utc(spark)
+    cities = raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)
+    counts = (
+        silver_arrivals_from_raw(spark, landing)
+        .groupBy("i94port_value", "application_city", "application_state").agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    keys = cities.select(fold_case("city").alias("__city"), fold_case("state_code").alias("__state")).distinct()
+    found = (fold_case("application_city") == F.col("__city")) & (fold_case("application_state") == F.col("__state"))
+    lost = counts.join(bounded_broadcast(keys), found, "left_anti").select("i94port_value", "arrivals")
+    return match_port_cities(lost, cities)
+
+
 def lookup_changes(old_texts: DataFrame, new_texts: DataFrame) -> DataFrame:
     """Codes added, removed or relabelled between two versions of the description files.
 
@@ -135,6 +185,7 @@ def lookup_changes(old_texts: DataFrame, new_texts: DataFrame) -> DataFrame:
 
 #: The jobs of this module, each a function of (spark, landing folder).
 JOBS = (
+    "port_city_recovery",
     "label_blocks_extract",
     "lookup_label_collisions",
     "port_label_split",

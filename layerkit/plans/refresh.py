@@ -11,6 +11,7 @@ Spark application; layers share data only through the stored tables.
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,11 +22,13 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from layerkit.operators.quality import QualityGateError, TableContract, contract_report, contract_reports, enforce
 from layerkit.plans import contracts, gold, schemas
 from layerkit.plans import landing as raw
-from layerkit.plans.bronze import write_bronze
-from layerkit.plans.silver import write_silver
+from layerkit.plans.bronze import write_bronze, write_lookups
+from layerkit.plans.silver import write_silver, write_silver_arrivals
 from layerkit.session import use_utc
 from layerkit.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 
 REPORT = StructType(
@@ -56,10 +59,12 @@ def check_layer(store: TableStore, layer: str) -> list[dict]:
     return enforce(layer_report(store, layer), layer)
 
 
-def write_layer(spark: SparkSession, landing: str, store: TableStore, layer: str) -> None:
+def write_layer(
+    spark: SparkSession, landing: str, store: TableStore, layer: str, read: raw.Reader = raw.read_raw
+) -> None:
     """Build and write one layer from the landing folder (bronze) or the stored layer below."""
     if layer == "bronze":
-        write_bronze(spark, landing, store)
+        write_bronze(spark, landing, store, read)
     elif layer == "silver":
         write_silver(store)
     elif layer == "gold":
@@ -86,7 +91,7 @@ class RefreshResult:
 
 
 def refresh_layers(
-    spark: SparkSession, landing: str, store: TableStore, start_layer: str = "bronze"
+    spark: SparkSession, landing: str, store: TableStore, start_layer: str = "bronze", read: raw.Reader = raw.read_raw
 ) -> RefreshResult:
     """Rebuild ``start_layer`` and the layers after it, gating each after its writes.
 
@@ -99,11 +104,12 @@ def refresh_layers(
         raise ValueError(f"unknown layer {start_layer!r}; expected one of {LAYERS}")
     result = RefreshResult()
     for layer in LAYERS[LAYERS.index(start_layer) :]:
-        write_layer(spark, landing, store, layer)
+        write_layer(spark, landing, store, layer, read)
         try:
             rows = check_layer(store, layer)
         except QualityGateError as failure:
             rows = failure.report
+            log.warning("%s", failure)
             result.failed_layer = layer
         result.reports += [{"layer": layer, **r} for r in rows]
         if result.failed_layer:
@@ -155,6 +161,39 @@ def layer_refresh_resume(spark: SparkSession, landing: str, start_layer: str = "
     return refresh_layers(spark, landing, store, start_layer).to_frame(spark)
 
 
+def delivered_files_refresh(spark: SparkSession, landing: str) -> DataFrame:
+    """Rebuild all layers from the landing zone's own files (CSV, plain text, Parquet); the gold rows.
+
+    Gold is returned as written even if it fails its own check.  When an
+    earlier layer fails, the failing tables are logged, gold is not built and
+    the result is empty.
+    """
+    store = TableStore.for_session(spark)
+    result = refresh_layers(spark, landing, store, read=raw.read_delivered)
+    if result.failed_layer in ("bronze", "silver"):
+        return spark.createDataFrame([], schemas.GOLD)
+    return store.read(gold.LAYER, gold.TABLE)
+
+
+def relabel_layers(store: TableStore, label_files: DataFrame) -> DataFrame:
+    """Rebuild silver and gold with revised description files; the gold counts that moved.
+
+    The arrivals come from bronze and the cities from silver, as stored.  One
+    row per gold group whose count differs: its keys, ``count_before`` and
+    ``count_after``, 0 where the group is absent.
+    """
+    before = store.read(gold.LAYER, gold.TABLE)
+    write_lookups(store, label_files)
+    write_silver_arrivals(store)
+    write_layer(store.spark, "", store, "gold")
+    after = store.read(gold.LAYER, gold.TABLE)
+    # A city with two populations repeats its groups, hence the largest and not the sum.
+    sides = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    counts = [F.coalesce(F.max(F.when(F.col("is_new") == new, F.col("count"))), F.lit(0)) for new in (False, True)]
+    moved = sides.groupBy(*schemas.GOLD_KEYS).agg(counts[0].alias("count_before"), counts[1].alias("count_after"))
+    return moved.where("count_before != count_after")
+
+
 def table_contract_report(
     spark: SparkSession,
     landing: str,
@@ -223,6 +262,7 @@ JOBS = (
     "gold_quality_gate",
     "daily_layer_refresh",
     "layer_refresh_resume",
+    "delivered_files_refresh",
     "table_contract_report",
     "empty_tables_create",
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 STRING, DOUBLE, INT, BIGINT = StringType(), DoubleType(), IntegerType(), LongType()
-DATE, TIMESTAMP = DateType(), TimestampType()
+DATE, TIMESTAMP, BOOLEAN = DateType(), TimestampType(), BooleanType()
 
 
 def _fields(columns: list[tuple[str, DataType]]) -> StructType:
@@ -120,19 +121,8 @@ AIRPORTS = _fields(
     ]
 )
 
-#: Labels appended by the silver build, in output order.
-SILVER_ARRIVAL_EXTRA = _fields(
-    [
-        ("i94cit_value", STRING),
-        ("i94res_value", STRING),
-        ("i94port_value", STRING),
-        ("i94mode_value", STRING),
-        ("i94addr_value", STRING),
-        ("i94visa_value", STRING),
-        ("application_city", STRING),
-        ("application_state", STRING),
-    ]
-)
+#: Columns that a version history adds to those of the arrivals.
+VERSION_COLUMNS = _fields([("version", INT), ("replaced_on", STRING), ("is_current", BOOLEAN)])
 
 GOLD_KEYS = (
     "origin_country",

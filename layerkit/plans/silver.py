@@ -79,15 +79,17 @@ def silver_arrivals(
     )
 
 
-def silver_arrivals_from_raw(spark: SparkSession, landing: str, how: str = "inner") -> DataFrame:
-    """The silver arrivals computed straight from the landing inputs.
+def silver_arrivals_from_raw(
+    spark: SparkSession, landing: str, how: str = "inner", table: str = raw.ARRIVALS
+) -> DataFrame:
+    """The silver arrivals computed straight from the landing inputs; ``table`` names the delivery of arrivals.
 
     The description files (some 30 KB) are read on every run and never cached:
     Spark would go on using cached labels after a file has changed.
     """
     entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
     return silver_arrivals(
-        bronze_arrivals(raw.read_raw(spark, landing, raw.ARRIVALS)),
+        bronze_arrivals(raw.read_raw(spark, landing, table)),
         lookups_from_entries(entries),
         lookup_rows=row_counts(entries, "lookup"),
         how=how,
@@ -109,17 +111,19 @@ def silver_temperatures(
     )
 
 
-def write_silver(store: TableStore) -> None:
-    """Build and write the four silver tables from the stored bronze tables, side by side."""
+def write_silver_arrivals(store: TableStore) -> DataFrame:
+    """Decode the stored bronze arrivals with the stored lookups and write them to silver."""
     lookups = {name: store.read("bronze", name) for name in LOOKUP_TABLES.values()}
     rows = {name: df.count() for name, df in lookups.items()}
+    decoded = silver_arrivals(store.read("bronze", "i94_immigration"), lookups, lookup_rows=rows)
+    return store.overwrite(decoded, LAYER, "i94_immigration")
+
+
+def write_silver(store: TableStore) -> None:
+    """Build and write the four silver tables from the stored bronze tables, side by side."""
     run_concurrently(
         [
-            lambda: store.overwrite(
-                silver_arrivals(store.read("bronze", "i94_immigration"), lookups, lookup_rows=rows),
-                LAYER,
-                "i94_immigration",
-            ),
+            lambda: write_silver_arrivals(store),
             lambda: store.overwrite(store.read("bronze", "airport_codes"), LAYER, "airport_codes"),
             lambda: store.overwrite(store.read("bronze", "us_city_demographic"), LAYER, "us_city_demographic"),
             lambda: store.overwrite(

@@ -33,6 +33,7 @@ def csv_scan_inferred(
     path: str,
     sep: str = ",",
     schema: StructType | None = None,
+    **options,
 ) -> DataFrame:
     """Read a headed CSV file, inferring column types from the values.
 
@@ -40,19 +41,19 @@ def csv_scan_inferred(
     stay TIMESTAMP instead of collapsing to DATE; ``NaN`` reads as a
     floating NaN.  With ``schema`` the names still come from the header
     (``enforceSchema`` off), so a reordered file cannot bind columns by
-    position.
+    position.  Further ``options`` go to Spark's CSV reader.
     """
-    reader = spark.read.options(**_VERBATIM).option("sep", sep).option("nanValue", "NaN")
+    reader = spark.read.options(**_VERBATIM).option("sep", sep).option("nanValue", "NaN").options(**options)
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).option("preferDate", False).csv(path)
 
 
 def csv_scan_delimited(
-    spark: SparkSession, path: str, sep: str = ";", schema: StructType | None = None
+    spark: SparkSession, path: str, sep: str = ";", schema: StructType | None = None, **options
 ) -> DataFrame:
     """:func:`csv_scan_inferred` with a custom delimiter, ``;`` by default."""
-    return csv_scan_inferred(spark, path, sep=sep, schema=schema)
+    return csv_scan_inferred(spark, path, sep=sep, schema=schema, **options)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

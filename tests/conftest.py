@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-RAW_TABLES = ("arrivals", "label_files", "city_demographics", "city_temperatures", "airport_codes")
+RAW_TABLES = (
+    "arrivals", "label_files", "city_demographics", "city_temperatures", "airport_codes",
+    "year_end_arrivals", "label_revisions", "city_census", "recent_temperatures",
+)
 
 
 def data_dir(scale: str) -> str:

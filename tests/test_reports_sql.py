@@ -7,7 +7,7 @@ rows and repeated keys).
 import pytest
 
 from layerkit.plans import arrival_reports as ar
-from layerkit.plans import gold, oracles, ports, silver, weather
+from layerkit.plans import demand, gold, oracles, ports, silver, weather
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -44,6 +44,9 @@ CASES = [
     (weather.arrivals_with_climate_normals, "arrivals_with_climate_normals"),
     (gold.gold_arrivals_weather, "gold_arrivals_weather"),
     (silver.silver_temperatures_build, "silver_temperatures"),
+    (demand.visitors_present_daily, "visitors_present_daily"),
+    (demand.city_arrivals_temperature, "city_arrivals_temperature"),
+    (ports.port_city_recovery, "port_city_recovery"),
     (ar.port_visa_mix, "port_visa_mix"),
     (ar.visa_overstays, "visa_overstays"),
     (gold.gold_monthly_partitioned_publish, "gold_monthly_partitioned"),
