@@ -13,4 +13,7 @@ vectors, and a job that applies it to the tables of a folder:
 * ``repeats``         - remove long byte strings that occur twice.
 * ``sharding``        - pack groups of equal texts into even shards.
 * ``language``        - language of web pages from several kinds of evidence.
+* ``exact_copies``    - documents with equal texts, and which one stays.
+* ``word_runs``       - phrases that repeat back to back.
+* ``target_selection`` - draw the documents that resemble a target corpus.
 """

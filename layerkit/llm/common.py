@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.operators.broadcast import bounded_broadcast
@@ -19,11 +20,27 @@ def durable(df: DataFrame) -> DataFrame:
     The folder is the one the application names in ``spark.checkpoint.dir``;
     only where none is set does it fall back to the SQL warehouse folder.
     """
-    spark = df.sparkSession
+    _shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         shared = spark.conf.get("spark.checkpoint.dir", None)
         spark.sparkContext.setCheckpointDir(shared or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
-    return df.checkpoint()
+    return spark.sparkContext.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared checkpoint folder.
+
+    Unlike :func:`durable` it is compressed, and later steps read only the
+    columns they need, which pays for rows that carry whole texts.
+    """
+    spark = df.sparkSession
+    path = f"{_shared_folder(spark)}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def in_pair_blocks(df: DataFrame, group: Sequence[str], member: str, limit: int) -> DataFrame:
