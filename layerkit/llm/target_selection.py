@@ -79,8 +79,10 @@ def draw_like_target(
 
     @F.pandas_udf("n_words long, buckets binary")
     def scan(texts: pd.Series) -> pd.DataFrame:
-        words = list(map(words_of, texts))
-        return pd.DataFrame({"n_words": list(map(len, words)), "buckets": [ngram_buckets(w, n_buckets).astype(np.uint16).tobytes() for w in words]})
+        rows = []
+        for words in map(words_of, texts):  # the words of one text at a time
+            rows.append((len(words), ngram_buckets(words, n_buckets).astype(np.uint16).tobytes()))
+        return pd.DataFrame(rows, columns=["n_words", "buckets"])
 
     features = stored(docs.select(F.col(id_col).alias("id"), scan("text").alias("f")).select("id", "f.*"))
     wanted = _bucket_counts(target.select(scan("text").alias("f")).select("f.*"), n_buckets)

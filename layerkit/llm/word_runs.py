@@ -14,6 +14,8 @@ as many words, so places that no repeated group covers are left out beforehand.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 CHUNK_WORDS = 200_000
 
 
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode().split()
+
+
 def lyndon_lengths(text: list[int]) -> np.ndarray:
     """Length of the longest Lyndon word that starts at each place."""
     n = len(text)
@@ -144,9 +150,9 @@ def repetitive_stretches(codes: np.ndarray, group: int) -> list[tuple[int, int]]
     return list(zip(repeated[np.r_[0, breaks + 1]].tolist(), (repeated[np.r_[breaks, len(repeated) - 1]] + group).tolist()))
 
 
-def text_runs(texts: list[list[bytes]], min_length: int) -> list[list[tuple[int, int, int]]]:
-    """``(start, length, period)`` of the runs in each text, a list of words."""
-    runs: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+def text_runs(texts: Iterable[list[bytes]], min_length: int) -> list[list[tuple[int, int, int]]]:
+    """``(start, length, period)`` of the runs in each text, a list of words; one text is held at a time."""
+    runs: list[list[tuple[int, int, int]]] = []
     pieces, places = [], []
 
     def search() -> None:
@@ -159,6 +165,7 @@ def text_runs(texts: list[list[bytes]], min_length: int) -> list[list[tuple[int,
 
     pending = 0
     for i, words in enumerate(texts):
+        runs.append([])
         if len(words) < min_length:
             continue
         numbers: dict[bytes, int] = {}
@@ -200,9 +207,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 12, id_col: str = "doc_id")
 
     @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, collapsed string")
     def search(texts: pd.Series) -> pd.DataFrame:
-        words = [(text or "").encode().split() for text in texts]
-        runs = text_runs(words, min_length)
-        collapsed = [without_repeats(w, found).decode() for w, found in zip(words, runs)]
+        runs = text_runs(map(_words, texts), min_length)
+        collapsed = [without_repeats(_words(text), found).decode() for text, found in zip(texts, runs)]
         return pd.DataFrame({"runs": [[{"start": s, "length": n, "period": p} for s, n, p in found] for found in runs], "collapsed": collapsed})
 
     return docs.select(F.col(id_col), search("text").alias("found")).select(id_col, "found.*")
