@@ -8,8 +8,9 @@ Spark's job commit writes ``_SUCCESS`` into the folder only after every task
 has committed, and readers take the newest version that has it.  A job stopped
 mid-write therefore leaves the previous version in force: a reader never sees
 a partial or doubled table, and a rerun simply commits the next version.  Of
-the versions that an application writes itself, the newest few stay; those of
-earlier applications are history that only their owner removes.
+the versions that an application writes itself, the newest few stay.  Those of
+earlier applications are history: :meth:`TableStore.prune` counts them and
+names those to remove, which is left to their owner.
 
 With ``fmt="delta"`` (when the Delta Lake package is on the classpath)
 the table is written in place with ``mode("overwrite")``, and Delta's own
@@ -89,10 +90,14 @@ class SchemaMismatchError(ValueError):
 class TableStore:
     """Read, replace and create layered tables under a root URI."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "parquet", keep_versions: int | None = KEEP_VERSIONS
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        #: Own versions that a write leaves; None removes none until :meth:`prune` is called.
+        self.keep_versions = keep_versions
 
     @classmethod
     def for_session(cls, spark: SparkSession, root: str | None = None, fmt: str = "parquet") -> "TableStore":
@@ -110,19 +115,22 @@ class TableStore:
 
     def versions(self, layer: str, name: str) -> list[str]:
         """Version folders of a table, newest first, whether committed or not."""
-        fs, table = self._fs(self.path(layer, name))
-        if not fs.exists(table):
-            return []
-        labels = [status.getPath().getName() for status in fs.listStatus(table) if status.isDirectory()]
-        return [f"{self.path(layer, name)}/{x}" for x in sorted(labels, reverse=True) if x.startswith(_VERSION_PREFIX)]
+        return self._matching(f"{self.path(layer, name)}/{_VERSION_PREFIX}*")[::-1]
+
+    def committed_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of the versions that are complete, newest first."""
+        return [v.removesuffix(f"/{_SUCCESS}") for v in self._matching(f"{self.path(layer, name)}/{_VERSION_PREFIX}*/{_SUCCESS}")[::-1]]
+
+    def _matching(self, pattern: str) -> list[str]:
+        """Paths that match, in order of name; one call to the file system."""
+        fs, path = self._fs(pattern)
+        return sorted(status.getPath().toString() for status in fs.globStatus(path) or [])
 
     def current_path(self, layer: str, name: str) -> str | None:
         """Folder of the newest committed version, or None when there is none."""
-        fs, table = self._fs(self.path(layer, name))
         if self.fmt != "parquet":
-            return self.path(layer, name) if fs.exists(table) else None
-        Path = self.spark._jvm.org.apache.hadoop.fs.Path
-        return next((v for v in self.versions(layer, name) if fs.exists(Path(v, _SUCCESS))), None)
+            return next(iter(self._matching(self.path(layer, name))), None)
+        return next(iter(self.committed_versions(layer, name)), None)
 
     # -- operations ------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -139,18 +147,15 @@ class TableStore:
 
     def _appended(self, version: str) -> list[str]:
         """Completely written batches that were appended to a version."""
-        fs, folder = self._fs(f"{version}/{_APPENDED}")
-        if not fs.exists(folder):
-            return []
-        Path = self.spark._jvm.org.apache.hadoop.fs.Path
-        batches = [f"{version}/{_APPENDED}/{status.getPath().getName()}" for status in fs.listStatus(folder)]
-        return sorted(b for b in batches if fs.exists(Path(b, _SUCCESS)))
+        return [b.removesuffix(f"/{_SUCCESS}") for b in self._matching(f"{version}/{_APPENDED}/*/{_SUCCESS}")]
 
     def append(self, df: DataFrame, layer: str, name: str, batch: str) -> None:
         """Add ``df`` to the table as the batch of that name; writing a batch again replaces it.
 
-        Rows already stored stay untouched.  A missing table is created with
-        the columns of ``df``.
+        Rows already stored stay untouched and are not looked at, so a batch
+        costs the same however many came before.  If the table is replaced while
+        the batch is written, the batch is written again to the new version.
+        A missing table is created with the columns of ``df``.
         """
         self.create_empty(df.schema, layer, name)
         if self.fmt != "parquet":
@@ -158,10 +163,11 @@ class TableStore:
             app, _, number = batch.rpartition("-")
             df.write.format(self.fmt).mode("append").option("txnAppId", app).option("txnVersion", number).save(self.path(layer, name))
             return
-        stored = self.read(layer, name).schema
-        if _shape(stored) != _shape(df.schema):
-            raise SchemaMismatchError(f"{layer}.{name}: stored {stored.simpleString()} differs from {df.schema.simpleString()}")
-        self._save(df.write.format(self.fmt).mode("overwrite"), (), f"{self.current_path(layer, name)}/{_APPENDED}/{batch}")
+        version, written_to = self.current_path(layer, name), None
+        while version != written_to:
+            self._check_schema(df, layer, name, version)
+            self._save(df.write.format(self.fmt).mode("overwrite"), (), f"{version}/{_APPENDED}/{batch}")
+            version, written_to = self.current_path(layer, name), version
 
     def overwrite(
         self,
@@ -179,11 +185,7 @@ class TableStore:
         """
         current = self.current_path(layer, name)
         if current is not None and not allow_schema_change:
-            stored = self.spark.read.format(self.fmt).load(current).schema
-            if _shape(stored) != _shape(df.schema):
-                raise SchemaMismatchError(
-                    f"{layer}.{name}: stored {stored.simpleString()} differs from {df.schema.simpleString()}"
-                )
+            self._check_schema(df, layer, name, current)
         if self.fmt != "parquet":
             self._save(df.write.format(self.fmt).mode("overwrite"), partition_by, self.path(layer, name))
             return self.spark.read.format(self.fmt).load(self.path(layer, name))
@@ -193,14 +195,45 @@ class TableStore:
         return self.spark.read.format(self.fmt).load(target)
 
     def _forget_old(self, table: str, target: str) -> None:
-        """Delete this application's own versions of a table beyond the newest :data:`KEEP_VERSIONS`."""
+        """Delete this application's own versions of a table beyond the newest ``keep_versions``."""
         with _written_lock:
             own = _written.setdefault(table, [])
             own.append(target)
-            old, own[:] = own[:-KEEP_VERSIONS], own[-KEEP_VERSIONS:]
+            old = own[: -self.keep_versions] if self.keep_versions else []
+            own[:] = own[len(old) :]
         for version in old:
-            fs, path = self._fs(version)
-            fs.delete(path, True)
+            self._delete_own(version)
+
+    def _delete_own(self, version: str) -> None:
+        fs, path = self._fs(version)
+        fs.delete(path, True)
+
+    def prune(self, layer: str, name: str, keep: int) -> list[str]:
+        """Free the storage of all but the newest ``keep`` complete versions, whoever wrote them.
+
+        Removes those that this application wrote and returns the others, which
+        belong to earlier applications and are left for their owner to remove.
+        Versions that stay are not touched, and asking again changes nothing.
+        """
+        if keep < 1:
+            raise ValueError("the current version of a table always stays")
+        surplus = [v.rpartition("/")[2] for v in self.committed_versions(layer, name)[keep:]]
+        table, left = self.path(layer, name), []
+        for version in (f"{table}/{label}" for label in surplus):
+            with _written_lock:
+                own = version in _written.get(table, [])
+                if own:
+                    _written[table].remove(version)
+            if own:
+                self._delete_own(version)
+            else:
+                left.append(version)
+        return left
+
+    def _check_schema(self, df: DataFrame, layer: str, name: str, version: str) -> None:
+        stored = self.spark.read.format(self.fmt).load(version).schema
+        if _shape(stored) != _shape(df.schema):
+            raise SchemaMismatchError(f"{layer}.{name}: stored {stored.simpleString()} differs from {df.schema.simpleString()}")
 
     def _save(self, writer, partition_by: Sequence[str], target: str) -> None:
         if partition_by:

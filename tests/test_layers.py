@@ -11,6 +11,7 @@ from layerkit.plans import arrival_reports as ar
 from layerkit.plans import bronze, gold, oracles, refresh, silver, weather
 from layerkit.plans.schemas import ARRIVALS, LOOKUP
 from layerkit.session import storage_root
+from layerkit.sources import tables
 from layerkit.sources.tables import KEEP_VERSIONS, SchemaMismatchError, TableStore
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
@@ -197,6 +198,54 @@ def test_versions_do_not_pile_up(spark, store):
     assert store.read("bronze", "t").count() == 11
 
 
+def test_pruning_keeps_the_newest_versions_of_all_applications(spark, store):
+    quiet = TableStore(spark, store.root, keep_versions=None)
+    for i in range(3):
+        quiet.overwrite(spark.range(i), "gold", "t")
+    earlier = quiet.committed_versions("gold", "t")
+    tables._written.clear()  # what these versions look like to the next application
+    for i in range(3, 7):
+        quiet.overwrite(spark.range(i), "gold", "t")
+    assert len(quiet.versions("gold", "t")) == 7
+
+    left = quiet.prune("gold", "t", 3)
+    assert [v.rpartition("/")[2] for v in left] == [v.rpartition("/")[2] for v in earlier]
+    newest = quiet.committed_versions("gold", "t")[:3]
+    assert len(quiet.versions("gold", "t")) == 3 + len(left)
+    assert [spark.read.parquet(v).count() for v in newest] == [6, 5, 4] and quiet.read("gold", "t").count() == 6
+    assert quiet.prune("gold", "t", 3) == left and quiet.committed_versions("gold", "t")[:3] == newest
+    with pytest.raises(ValueError):
+        quiet.prune("gold", "t", 0)
+
+
+def test_appends_cost_the_same_however_many_came_before(spark, store, monkeypatch):
+    calls, fs = [], TableStore._fs
+    monkeypatch.setattr(TableStore, "_fs", lambda self, path: calls.append(path) or fs(self, path))
+    costs = []
+    for i in range(30):
+        calls.clear()
+        store.append(spark.range(i, i + 1), "bronze", "t", f"run-{i}")
+        costs.append(len(calls))
+    assert len(set(costs[1:])) == 1
+    store.append(spark.range(7, 8), "bronze", "t", "run-7")  # a repeated batch
+    assert sorted(r.id for r in store.read("bronze", "t").collect()) == list(range(30))
+
+
+def test_table_replaced_during_an_append_keeps_the_batch(spark, store, monkeypatch):
+    store.overwrite(spark.range(3), "bronze", "t")
+    save, interrupted = TableStore._save, []
+
+    def replaced_meanwhile(self, writer, partition_by, target):
+        save(self, writer, partition_by, target)
+        if "_appended" in target and not interrupted:
+            interrupted.append(target)
+            self.overwrite(spark.range(10, 12), "bronze", "t")
+
+    monkeypatch.setattr(TableStore, "_save", replaced_meanwhile)
+    store.append(spark.range(100, 101), "bronze", "t", "run-0")
+    assert sorted(r.id for r in store.read("bronze", "t").collect()) == [10, 11, 100]
+
+
 def test_weather_join_by_hand(spark):
     import datetime as dt
 
