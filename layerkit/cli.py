@@ -17,14 +17,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerkit.plans import arrival_reports, bronze, demand, gold, incremental, models, ports, refresh, silver, weather
+from layerkit.plans import arrival_reports, bronze, demand, gold, incremental, models, patterns, ports, refresh, silver, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     """Every batch job of the library by name."""
-    modules = (bronze, silver, gold, refresh, incremental, arrival_reports, demand, ports, weather, models)
+    modules = (bronze, silver, gold, refresh, incremental, arrival_reports, demand, patterns, ports, weather, models)
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -150,10 +150,40 @@ def gold_monthly_partitioned_publish(spark: SparkSession, landing: str) -> DataF
     return store.overwrite(monthly, LAYER, f"{TABLE}_by_month", partition_by=["arrival_month"])
 
 
+#: The columns that :func:`gold_subtotals` adds up by.
+SUBTOTAL_COLUMNS = ("application_state", "origin_country", "arrival_month")
+
+
+def subtotals(gold: DataFrame) -> DataFrame:
+    """Arrivals and cities for every combination of state, citizenship and month, from one pass over ``gold``.
+
+    ``level`` names the columns that a row holds values for, ``total`` if none.
+    A city with two populations counts once.  Arrivals are added up per city
+    first, so what is expanded into the eight levels no longer grows with the days.
+    """
+    groups = gold.select(*GOLD_KEYS, "count").distinct()
+    cities = groups.groupBy(*SUBTOTAL_COLUMNS[:2], F.trunc("arrival_date", "month").alias("arrival_month"), "application_city").agg(
+        F.sum("count").alias("__arrivals")
+    )
+    # The state is a level of its own and part of what tells cities apart.
+    cities = cities.withColumn("__city", F.struct("application_city", "application_state"))
+    held = [F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_COLUMNS]
+    return cities.cube(*SUBTOTAL_COLUMNS).agg(
+        F.concat_ws(",", *held).alias("level"), F.sum("__arrivals").alias("arrivals"), F.count_distinct("__city").alias("cities")
+    ).select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *SUBTOTAL_COLUMNS, "arrivals", "cities")
+
+
+def gold_subtotals(spark: SparkSession, landing: str) -> DataFrame:
+    """Gold counts by state, country of citizenship and month, with every subtotal and the grand total."""
+    use_utc(spark)
+    return subtotals(gold_from_raw(spark, landing))
+
+
 #: The jobs of this module, each a function of (spark, landing folder).
 JOBS = (
     "gold_arrivals_build",
     "gold_arrivals_weather",
     "gold_documented_publish",
     "gold_monthly_partitioned_publish",
+    "gold_subtotals",
 )

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import fold_case
+from layerkit.operators.asof import latest_reading
+from layerkit.operators.broadcast import bounded_broadcast
+from layerkit.operators.nearby import nearest_sites
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import bronze_temperatures
-from layerkit.plans.gold import gold_from_raw
-from layerkit.plans.silver import silver_temperatures
+from layerkit.plans.gold import gold_arrivals_build, gold_from_raw
+from layerkit.plans.silver import TEMPERATURE_COUNTRY, silver_temperatures
 from layerkit.session import use_utc
 from layerkit.sources.tables import TableStore
 
@@ -124,6 +127,73 @@ def historic_timestamp_roundtrip(spark: SparkSession, landing: str) -> DataFrame
     return store.overwrite(_temperatures(spark, landing), "scratch", "temperature_roundtrip")
 
 
+def with_latest_temperature(gold: DataFrame, readings: DataFrame) -> DataFrame:
+    """Gold rows with the latest reading, up to the arrival day, of each station in the city.
+
+    Readings carry no state, so every station of that city name serves the row.
+    A missing or NaN reading is passed over for the one before it; rows of cities
+    without any earlier reading are dropped.  ``gold`` is read twice: store it first.
+    """
+    station = ["station_city", "latitude", "longitude"]
+    valid = readings.where((F.col("Country") == TEMPERATURE_COUNTRY) & _valid()).select(
+        F.col("City").alias("station_city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"),
+        F.to_date("dt").alias("reading_date"), F.col("AverageTemperature").alias("city_average_temperature"),
+    )
+    stations = valid.select(*station, fold_case("station_city").alias("__city")).distinct()
+    days = gold.select(fold_case("application_city").alias("__city"), "arrival_date").distinct()
+    moments = days.join(stations, "__city").select(*station, "arrival_date")
+    latest = latest_reading(moments, valid, station, "arrival_date", "reading_date", ["city_average_temperature"])
+    latest = latest.withColumnRenamed("arrival_date", "__day")
+    served = (fold_case(gold["application_city"]) == fold_case(latest["station_city"])) & (gold["arrival_date"] == latest["__day"])
+    return gold.join(bounded_broadcast(latest), served).drop("__day")
+
+
+def gold_latest_temperature(spark: SparkSession, landing: str) -> DataFrame:
+    """Gold rows with their city's latest temperature up to the arrival day.
+
+    Readings exist only for the first of a month, so the exact match of
+    :func:`layerkit.plans.gold.gold_arrivals_weather` leaves most days without one.
+    """
+    gold = gold_arrivals_build(spark, landing)
+    return with_latest_temperature(gold, raw.read_raw(spark, landing, raw.RECENT_TEMPERATURES))
+
+
+def _degrees(position: str, positive: str, negative: str, most: int) -> F.Column:
+    """``42.59N`` as 42.59 and ``71.05W`` as -71.05; NULL if it is no position."""
+    value = F.regexp_extract(position, rf"^\s*(\d+(?:\.\d+)?)\s*[{positive}{negative}]\s*$", 1).try_cast("double")
+    signed = F.when(F.endswith(F.trim(position), F.lit(negative)), -value).otherwise(value)
+    return F.when(value <= most, signed)
+
+
+def airport_temperatures(airports: DataFrame, readings: DataFrame, store: TableStore) -> DataFrame:
+    """For each airport and month with readings: the temperature at the nearest station that has one.
+
+    Airports and stations without a valid position are left out.  ``store`` takes
+    the intermediate rounds of the search.
+    """
+    parts = F.split("coordinates", ",")
+    places = airports.select("ident", parts[1].try_cast("double").alias("lat"), parts[0].try_cast("double").alias("lon"))
+    places = places.where((F.size(parts) == 2) & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    sites = readings.where(_valid()).select(
+        "dt", _degrees("Latitude", "N", "S", 90).alias("lat"), _degrees("Longitude", "E", "W", 180).alias("lon"), *STATION, "AverageTemperature"
+    ).where("lat is not null and lon is not null")
+    nearest = nearest_sites(
+        places, sites, ["ident"], STATION, "dt", ["AverageTemperature"],
+        lambda df, step: store.overwrite(df, "scratch", f"airport_temperatures_{step}"),
+    )
+    return nearest.select(
+        "ident", "dt", F.col("City").alias("station_city"), F.col("Country").alias("station_country"),
+        "distance_km", F.col("AverageTemperature").alias("average_temperature"),
+    )
+
+
+def airport_monthly_temperatures(spark: SparkSession, landing: str) -> DataFrame:
+    """Monthly temperature of every airport, from the nearest weather station that reported."""
+    use_utc(spark)
+    airports, readings = (raw.read_raw(spark, landing, name) for name in (raw.AIRPORT_CODES, raw.RECENT_TEMPERATURES))
+    return airport_temperatures(airports, readings, TableStore.for_session(spark))
+
+
 #: The jobs of this module, each a function of (spark, landing folder).
 JOBS = (
     "weather_city_ambiguity",
@@ -132,4 +202,6 @@ JOBS = (
     "temperature_gap_fill",
     "arrivals_with_climate_normals",
     "historic_timestamp_roundtrip",
+    "gold_latest_temperature",
+    "airport_monthly_temperatures",
 )

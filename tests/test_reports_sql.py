@@ -7,7 +7,7 @@ rows and repeated keys).
 import pytest
 
 from layerkit.plans import arrival_reports as ar
-from layerkit.plans import demand, gold, oracles, ports, silver, weather
+from layerkit.plans import demand, gold, oracles, patterns, ports, silver, weather
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -50,6 +50,10 @@ CASES = [
     (ar.port_visa_mix, "port_visa_mix"),
     (ar.visa_overstays, "visa_overstays"),
     (gold.gold_monthly_partitioned_publish, "gold_monthly_partitioned"),
+    (weather.gold_latest_temperature, "gold_latest_temperature"),
+    (gold.gold_subtotals, "gold_subtotals"),
+    (patterns.returning_travellers, "returning_travellers"),
+    (patterns.lost_arrival_patterns, "lost_arrival_patterns"),
 ]
 
 
