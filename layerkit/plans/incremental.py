@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from layerkit.operators.broadcast import row_counts
 from layerkit.plans import landing as raw
@@ -45,7 +45,7 @@ def monthly_batches(spark: SparkSession, folder: str, month_col: str = "i94mon")
     """
     batches = []
     for month, path in _month_folders(spark, folder, month_col).items():
-        rows = spark.read.option("basePath", folder).parquet(path)
+        rows = spark.read.schema(ARRIVALS).option("basePath", folder).parquet(path)
         batches.append((month, rows.select(*[F.col(f.name).cast(f.dataType) for f in ARRIVALS.fields])))
     return batches
 
@@ -164,11 +164,6 @@ def record_version_history(spark: SparkSession, folder: str, store: TableStore,
     return target.read()
 
 
-def _month_folder(month) -> str:
-    """Folder value of a month partition; NULL months live in Spark's default partition."""
-    return month.isoformat() if month is not None else "__HIVE_DEFAULT_PARTITION__"
-
-
 def _in_days(column: str, days: list) -> F.Column:
     """``column`` is one of ``days``; never NULL (a NULL day in the list matches NULL)."""
     known = [d for d in days if d is not None]
@@ -176,80 +171,152 @@ def _in_days(column: str, days: list) -> F.Column:
     return test | F.col(column).isNull() if None in days else test
 
 
-def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
-    """Write ``df`` over exactly the partitions it has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+#: Gold counts of one file: a folder per file, by month of arrival inside.
+FILE_COUNTS = StructType([f for f in GOLD.fields if f.name != "total_city_population"]).add("arrival_month", DateType())
 
 
 class GoldIncrementalRefresh:
-    """Keep the gold table current as monthly arrivals files come in.
-
-    Gold counts are sums, so the silver rows received so far are kept as
-    per-file partial counts: each file's decoded rows are counted per gold
-    group and stored as that file's own partition (by arrival month and
-    file), which a replayed file rewrites exactly.  The arrival dates that a
-    file touches - at most a few months of days - are then recomputed from
-    every file's partial counts for those dates.  Gold is partitioned by
-    arrival date, and only the touched dates are replaced; the files of all
-    others stay as they are.  A job stopped at any point, even while dates are
-    being replaced, resumes by replaying the file.
+    """Keep the gold table current as monthly arrivals files come in, for the first time or corrected.
+
+    Gold counts are sums, so each file's decoded rows are counted per gold group
+    and stored in the file's own folder, which a corrected file replaces as a
+    whole.  The arrival dates that a file touches, or touched before it was
+    corrected, are then recomputed from every file's counts for those dates.
+    Gold is partitioned by arrival date, and only the touched dates are replaced;
+    the files of all others stay as they are.  A date that a corrected file
+    leaves without rows keeps an empty partition: one row without a count, which
+    :meth:`gold` leaves out.  A job stopped at any point resumes by applying the file again.
+
+    With ``keep_silver`` the decoded rows are stored as well, one folder per file.
+    The labels are read once for all files; :meth:`close` frees them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookups_text: DataFrame, cities: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, root: str, label_files: DataFrame, cities: DataFrame, keep_silver: bool = False) -> None:
         self.spark = spark
+        self.silver_path = f"{root}/silver/i94_immigration_by_file"
         self.counts_path = f"{root}/silver/arrival_counts_by_file"
+        self.replaced_path = f"{root}/silver/replaced_dates_by_file"
         self.gold_path = f"{root}/gold/{TABLE}"
-        entries = lookup_entries(lookups_text)
-        self.lookups = lookups_from_entries(entries)
-        self.lookup_rows = row_counts(entries, "lookup")
+        self.keep_silver = keep_silver
+        self.entries = lookup_entries(label_files).persist()
+        self.lookups = lookups_from_entries(self.entries)
+        self.lookup_rows = row_counts(self.entries, "lookup")
         self.cities = cities.select("city", "state_code", "total_population").distinct()
         self.city_rows = self.cities.count()
 
+    def close(self) -> None:
+        self.entries.unpersist()
+
+    def _dates(self, path: str) -> set:
+        """Arrival dates in a stored folder; none where it does not exist."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return set()
+        return {r[0] for r in self.spark.read.schema("arrival_date date").parquet(path).distinct().collect()}
+
     def apply_file(self, file_rows: DataFrame, file_id: str) -> list:
-        """Count one file, store its counts, and recompute the gold dates it touches; returns those dates."""
-        counts = group_arrivals(silver_arrivals(file_rows, self.lookups, self.lookup_rows)).withColumns(
-            {"arrival_month": F.trunc("arrival_date", "month"), "file_id": F.lit(file_id)}
-        )
-        counts = counts.persist()
-        try:
-            _replace_partitions(counts, self.counts_path, "arrival_month", "file_id")
-            touched = [r[0] for r in counts.select("arrival_date").distinct().collect()]
-        finally:
-            counts.unpersist()
+        """Count one file in place of its earlier delivery and recompute the gold dates of both; returns those dates."""
+        silver = silver_arrivals(file_rows, self.lookups, self.lookup_rows)
+        if self.keep_silver:
+            path = f"{self.silver_path}/file_id={file_id}"
+            silver.write.mode("overwrite").parquet(path)
+            silver = self.spark.read.schema(silver.schema).parquet(path)
+        path, replaced = f"{self.counts_path}/file_id={file_id}", f"{self.replaced_path}/file_id={file_id}"
+        before = self._dates(path)
+        if before:
+            # Written down first: once the counts are replaced, they no longer tell these dates.
+            before |= self._dates(replaced)
+            self.spark.createDataFrame([(d,) for d in before], "arrival_date date").coalesce(1).write.mode("overwrite").parquet(replaced)
+        counts = group_arrivals(silver).withColumn("arrival_month", F.trunc("arrival_date", "month"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("arrival_month").parquet(path)
+        touched = list(before | self._dates(path))
         if not touched:
             return touched
         months = {None if d is None else d.replace(day=1) for d in touched}
-        folders = [f"{self.counts_path}/arrival_month={_month_folder(m)}" for m in months]
-        partial = (
-            self.spark.read.option("basePath", self.counts_path)
-            .parquet(*folders)
-            .where(_in_days("arrival_date", touched))
-        )
+        stored = self.spark.read.schema(FILE_COUNTS).parquet(self.counts_path)
+        partial = stored.where(_in_days("arrival_month", list(months)) & _in_days("arrival_date", touched))
         summed = partial.groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
         recomputed = add_city_population(summed, self.cities, self.city_rows)
+        if before:
+            empty = self.spark.createDataFrame([(d,) for d in before], "arrival_date date")
+            recomputed = recomputed.unionByName(empty, allowMissingColumns=True)
         # Each date together, so that it gets a file of its own.
-        _replace_partitions(recomputed.hint("rebalance", F.col("arrival_date")), self.gold_path, "arrival_date")
+        recomputed.hint("rebalance", F.col("arrival_date")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("arrival_date").parquet(self.gold_path)
         return touched
 
+    def silver(self) -> DataFrame:
+        """The decoded rows of all files, with ``file_id``."""
+        return self.spark.read.parquet(self.silver_path)
+
     def gold(self) -> DataFrame:
         """The current gold rows."""
-        return documented(self.spark.read.schema(GOLD).parquet(self.gold_path).select(*GOLD.fieldNames()))
+        return documented(self.spark.read.schema(GOLD).parquet(self.gold_path).where("count is not null").select(*GOLD.fieldNames()))
 
 
-def refresh_gold_from_monthly_files(spark: SparkSession, folder: str, landing: str, root: str) -> DataFrame:
+def refresh_gold_from_monthly_files(
+    spark: SparkSession, folder: str, landing: str, root: str, corrected: str | None = None, cities: str = raw.CITY_DEMOGRAPHICS
+) -> DataFrame:
     """Apply the monthly arrivals files of ``folder`` in ascending month; return the maintained gold.
 
-    The lookups and cities come from ``landing``.  The touched dates of one
-    monthly file are at most a few months of days, so every list and
-    filter built from them is bounded by the calendar, not by the data.
+    The files of ``corrected``, if given, then replace those of their months, in
+    silver and in gold.  Lookups and the table ``cities`` come from ``landing``.  The
+    touched dates of one monthly file are at most a few months of days, so every list
+    and filter built from them is bounded by the calendar, not by the data.
     """
     use_utc(spark)
     job = GoldIncrementalRefresh(
         spark,
         root,
         raw.read_raw(spark, landing, raw.LABEL_FILES),
-        bronze_cities(raw.read_raw(spark, landing, raw.CITY_DEMOGRAPHICS)),
+        bronze_cities(raw.read_raw(spark, landing, cities)),
+        keep_silver=corrected is not None,
     )
-    for month, batch in monthly_batches(spark, folder):
-        job.apply_file(batch, f"m{int(month):02d}")
+    try:
+        for files in filter(None, (folder, corrected)):
+            for month, batch in monthly_batches(spark, files):
+                job.apply_file(batch, f"m{int(month):02d}")
+    finally:
+        job.close()
     return job.gold()
+
+
+# -- gold versions ------------------------------------------------------------------
+
+
+def publish_each_delivery(spark: SparkSession, folder: str, landing: str, store: TableStore, cities: str) -> None:
+    """Write gold anew after every monthly file of ``folder``, each time over all files so far.
+
+    A file is counted once; its counts are added to those of the files before.
+    Every version carries the month of its newest file in the metadata of ``count``.
+    """
+    use_utc(spark)
+    entries = lookup_entries(raw.read_raw(spark, landing, raw.LABEL_FILES))
+    lookups, lookup_rows = lookups_from_entries(entries), row_counts(entries, "lookup")
+    cities = bronze_cities(raw.read_raw(spark, landing, cities))
+    working, total = TableStore(spark, store.root), None  # of the running totals the usual few versions stay
+    for month, batch in monthly_batches(spark, folder):
+        counts = group_arrivals(silver_arrivals(batch, lookups, lookup_rows))
+        if total is not None:
+            counts = counts.union(total).groupBy(*GOLD_KEYS).agg(F.sum("count").alias("count"))
+        total = working.overwrite(counts, "silver", "arrival_counts")
+        gold = documented(add_city_population(total, cities))
+        about = {**gold.schema["count"].metadata, "last_month": int(month)}
+        store.overwrite(gold.withMetadata("count", about), "gold", TABLE)
+
+
+def gold_versions(store: TableStore) -> DataFrame:
+    """One row per complete gold version in storage: ``last_month``, ``is_current``, ``gold_rows`` and ``arrivals``."""
+    spark, current = store.spark, store.current_path("gold", TABLE)
+    found = spark.createDataFrame([], "last_month int, is_current boolean, gold_rows bigint, arrivals bigint")
+    for version in store.committed_versions("gold", TABLE):
+        gold = spark.read.parquet(version)
+        last_month = gold.schema["count"].metadata.get("last_month")
+        found = found.union(
+            gold.agg(
+                F.lit(last_month).cast("int").alias("last_month"), F.lit(version == current).alias("is_current"),
+                F.count(F.lit(1)).alias("gold_rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("arrivals"),
+            )
+        )
+    return found

@@ -1,7 +1,9 @@
 """Sketches, sampling, models and incremental jobs: laws and brute-force comparisons."""
 
+import datetime as dt
 import math
 import uuid
+from pathlib import Path
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from layerkit.plans import arrival_reports as ar
 from layerkit.plans import incremental, models, oracles, silver
+from layerkit.plans.gold import gold_arrivals
 from layerkit.session import storage_root
 from layerkit.sources.tables import TableStore
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 
 def test_distinct_travellers_within_five_percent(spark, landing):
@@ -116,6 +119,34 @@ def test_upsert_replay_changes_nothing(spark, small_landing):
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
 
 
+def test_corrected_file_leaves_nothing_of_the_withdrawn_one(spark, landing):
+    root = f"{storage_root(spark)}/incremental-{uuid.uuid4().hex}"
+    labels, cities = (spark.read.parquet(f"{landing}/{t}.parquet") for t in ("label_files", "city_demographics"))
+    job = incremental.GoldIncrementalRefresh(spark, root, labels, cities, keep_silver=True)
+    files = dict(incremental.monthly_batches(spark, _monthly_folder(spark, landing)))
+    job.apply_file(files[3.0], "m03")
+    first_days = {r[0] for r in job.gold().select("arrival_date").distinct().collect()}
+    job.apply_file(files[4.0], "m04")
+    stored = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in Path(job.gold_path).iterdir() if p.is_dir()}
+
+    # The corrected file of April holds its first ten days only.
+    corrected = files[4.0].where("arrdate < 20545 + 10")
+    touched = job.apply_file(corrected, "m04")
+    left = files[3.0].unionByName(corrected)
+    expected = gold_arrivals(silver.silver_arrivals(left, job.lookups), cities)
+    assert_same_rows(spark_rows(job.gold()), spark_rows(expected))
+    assert job.silver().count() == silver.silver_arrivals(left, job.lookups).count()
+    assert dt.date(2016, 4, 20) in touched and dt.date(2016, 4, 20) not in {r.arrival_date for r in job.gold().collect()}
+    # Dates that neither delivery of April touches keep their files.
+    kept = [d for d in first_days if d not in touched]
+    assert kept and all(
+        sorted(f.stat().st_mtime_ns for f in (Path(job.gold_path) / f"arrival_date={d}").iterdir()) == stored[f"arrival_date={d}"] for d in kept
+    )
+    job.apply_file(corrected, "m04")  # delivered again
+    assert_same_rows(spark_rows(job.gold()), spark_rows(expected))
+    job.close()
+
+
 def test_incremental_gold_equals_full_rebuild(spark, landing, duck):
     root = f"{storage_root(spark)}/incremental-{uuid.uuid4().hex}"
     gold = incremental.refresh_gold_from_monthly_files(spark, _monthly_folder(spark, landing), landing, root)
