@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.operators.broadcast import bounded_broadcast
@@ -14,6 +14,16 @@ from layerkit.operators.broadcast import bounded_broadcast
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def set_apart(df: DataFrame) -> DataFrame:
+    """``df`` with every column renamed to ``own_<name>``, so that none can clash with an operator's working columns."""
+    return df.toDF(*[f"own_{c}" for c in df.columns])
+
+
+def given(columns: Sequence[str]) -> list[Column]:
+    """The columns of a table that was set apart, under their names again."""
+    return [F.col(f"`own_{c}`").alias(c) for c in columns]
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so a lost executor costs no recomputation.
 

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerkit.llm.common import given, set_apart
+
 #: Most bytes of benchmark text in one broadcast block.
 BLOCK_BYTES = 16 << 20
 #: Upper-case letters become lower case; other ASCII characters but digits and letters part words.
@@ -133,7 +135,7 @@ def find_benchmark(
             }
         )
 
-    return docs.withColumn("found", search("text")).select(*docs.columns, "found.*")
+    return set_apart(docs).withColumn("found", search("own_text")).select(*given(docs.columns), "found.*")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.common import durable
+from layerkit.llm.common import durable, given, set_apart
 from layerkit.operators.broadcast import bounded_broadcast
 
 #: Pages' worth of trust in the wider group's expectations.
@@ -87,7 +87,7 @@ def _text_evidence(pages: DataFrame, profiles: dict[str, dict[str, float]]) -> D
             out.append(np.exp((logs - logs.max()) * min(1.0, EVIDENCE_GRAMS / n)) if n else np.ones(len(tables)))
         return pd.Series(out)
 
-    return pages.withColumn("text_likelihood", likelihood("html"))
+    return pages.withColumn("text_likelihood", likelihood("own_html"))
 
 
 def _normalised(values: Column) -> Column:
@@ -115,9 +115,10 @@ def identify_languages(pages: DataFrame, profiles: dict[str, dict[str, float]])
     """
     langs = list(profiles)
     pages = pages.drop("host", "declared", "lang", "probability")
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    columns, pages = pages.columns, set_apart(pages)
+    host = F.lower(F.regexp_extract("own_url", r"^[A-Za-z][\w+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     host = F.coalesce(F.regexp_replace(host, r"^(www|m)\.", ""), F.lit(""))
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract("own_html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     evidence = _text_evidence(
         pages.withColumn("host", host).withColumn("declared", F.coalesce(declared, F.lit("")))
         .withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)), profiles,
@@ -148,7 +149,7 @@ def identify_languages(pages: DataFrame, profiles: dict[str, dict[str, float]])
         joined.withColumn("posterior", _normalised(fused))
         .withColumn("lang", F.element_at(F.array(*map(F.lit, langs)), F.array_position("posterior", best).cast("int")))
         .withColumn("probability", best)
-        .select(*pages.columns, "host", "declared", "lang", "probability")
+        .select(*given(columns), "host", "declared", "lang", "probability")
     )
 
 

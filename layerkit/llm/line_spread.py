@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.common import durable
+from layerkit.llm.common import durable, given, set_apart
 from layerkit.operators.broadcast import bounded_broadcast
 
 #: 2^10 registers: a standard error of about 3 percent.
@@ -49,20 +49,22 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, site_col: str
     without a site do not count.  Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
+    columns, docs = docs.columns, set_apart(docs)
+    text = F.col("own_text")
+    keys = F.array_distinct(F.transform(F.split(text, "\n"), line_key))
     # Texts are split and hashed once; all counting works on the hashes.
-    hashed = durable(docs.select(F.col(id_col).alias("hit_id"), F.col(site_col).alias("site"), keys.alias("keys")))
+    hashed = durable(docs.select(F.col(f"own_{id_col}").alias("hit_id"), F.col(f"own_{site_col}").alias("site"), keys.alias("keys")))
     lines = hashed.select("hit_id", "site", F.explode("keys").alias("line"))
     common = durable(widespread_lines(lines.select("site", "line"), min_sites))
     hit = lines.join(bounded_broadcast(common), "line", "left_semi").groupBy("hit_id").agg(F.collect_set("line").alias("cut"))
-    lines = F.split("text", "\n")
+    lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("cut", line_key(line)), F.lit(False)))
     return (
-        docs.join(hit, F.col(id_col) == F.col("hit_id"), "left")
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-        .withColumn("kept", F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        docs.join(hit, F.col(f"own_{id_col}") == F.col("hit_id"), "left")
+        .withColumn("n_lines", F.when(text.isNull(), 0).otherwise(F.size(lines)))
+        .withColumn("kept", F.when(F.col("cut").isNull(), text).otherwise(F.array_join(kept, "\n")))
         .withColumn("n_removed", F.when(F.col("cut").isNull(), 0).otherwise(F.size(lines) - F.size(kept)))
-        .select(*[F.col("kept").alias("text") if c == "text" else F.col(c) for c in docs.columns], "n_lines", "n_removed")
+        .select(*[F.col("kept").alias("text") if c == "text" else own for c, own in zip(columns, given(columns))], "n_lines", "n_removed")
     )
 
 

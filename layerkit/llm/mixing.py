@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerkit.llm.common import WORD, durable
+from layerkit.llm.common import WORD, durable, given, set_apart
 from layerkit.operators.broadcast import bounded_broadcast
 
 
@@ -67,8 +67,9 @@ def mix_sources(
     empty table stays empty.  Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
-    key = F.xxhash64(F.lit(seed), F.col(id_col), F.col("text"))
-    sized = durable(docs.select("source", n_words(F.col("text")).alias("size"), key.alias("key")))
+    columns, docs = docs.columns, set_apart(docs)
+    key = F.xxhash64(F.lit(seed), F.col(f"own_{id_col}"), F.col("own_text"))
+    sized = durable(docs.select(F.col("own_source").alias("source"), n_words(F.col("own_text")).alias("size"), key.alias("key")))
 
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     by_source = durable(by_source)
@@ -121,10 +122,10 @@ def mix_sources(
     )
     return (
         docs.withColumn("mix_key", key)
-        .withColumn("size", n_words(F.col("text")))
-        .join(bounded_broadcast(plan, n_sources), F.col("source").eqNullSafe(F.col("plan_source")))
+        .withColumn("size", n_words(F.col("own_text")))
+        .join(bounded_broadcast(plan, n_sources), F.col("own_source").eqNullSafe(F.col("plan_source")))
         .withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("long"))
-        .select(*docs.columns, "size", "source_size", "target", "taken")
+        .select(*given(columns), "size", "source_size", "target", "taken")
     )
 
 
@@ -135,10 +136,9 @@ def _named(df: DataFrame, rows: int, source: str) -> DataFrame:
 def drawn_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: each document as often as ``taken`` touches it; the one at the cut stays whole."""
     times = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    return (
-        mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times)))
-        .drop("copy", "size", "source_size", "target", "taken")
-    )
+    docs = mixed.drop("size", "source_size", "target", "taken")
+    repeated = mixed.select(*[F.col(f"`{c}`").alias(f"own_{c}") for c in docs.columns], F.explode(F.array_repeat(F.lit(1), times)))
+    return repeated.select(*given(docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

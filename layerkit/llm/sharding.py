@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerkit.llm.common import durable
+from layerkit.llm.common import durable, given, set_apart
 
 #: Packed items per shard: single groups and bundles of small ones, each at most this many.
 ITEMS_PER_SHARD = 256
@@ -111,12 +111,13 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id") ->
     Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("size", "text_crc32", "shard", "slot")
-    text = F.coalesce(F.col("text"), F.lit(""))
+    columns, docs = docs.columns, set_apart(docs)
+    text, id_col = F.coalesce(F.col("own_text"), F.lit("")), f"own_{id_col}"
     group, size = F.xxhash64(text), F.octet_length(text).cast("long") + 1
     groups = durable(docs.select(group.alias("text_group"), size.alias("size")).groupBy("text_group").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
     total, rows = groups.agg(F.sum("size"), F.sum("n")).first()
     if not total:
-        return docs.select("*", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return docs.select(*given(columns), size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
 
     # At most n_items groups are this large; the others are gathered into n_items bundles.
     n_items = n_shards * ITEMS_PER_SHARD
@@ -145,7 +146,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id") ->
     bits = max(1, math.ceil(math.log2(rows) / 2))
     earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        with_shard(docs.select(id_col, "text")).groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n"))
+        with_shard(docs.select(id_col, "own_text")).groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n"))
         .select("shard", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_slot"))
     )
     in_slice = Window.partitionBy("shard", "slice").orderBy("order_key", id_col)
@@ -154,7 +155,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id") ->
     return (
         measured.withColumn("place", F.row_number().over(in_slice))
         .join(offsets, ["shard", "slice"])
-        .select(*docs.columns, "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place") - 1).cast("long").alias("slot"))
+        .select(*given(columns), "size", "text_crc32", "shard", (F.col("first_slot") + F.col("place") - 1).cast("long").alias("slot"))
     )
 
 
