@@ -11,33 +11,47 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerkit.llm import decontamination, mixing, sharding, simhash, toxicity
 from layerkit.session import storage_root
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row packed in ``document`` beside what the operators read, so that none of its columns is replaced."""
+    return docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, does not reject."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(whole(docs), model).where("toxicity < 0.5").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and rows without an id."""
+    """The document with the smallest id of each near-duplicate group, and rows without an id.
+
+    Of rows that repeat both id and text one stays.
+    """
     groups = simhash.near_duplicates(docs)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the folder's benchmark."""
-    found = decontamination.find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = decontamination.find_benchmark(whole(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where("n_hit = 0").select("document.*")
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources in target proportions; a document drawn twice appears twice."""
-    return mixing.drawn_documents(mixing.mix_sources(docs)).select(*docs.columns)
+    return mixing.drawn_documents(mixing.mix_sources(whole(docs))).select("document.*")
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
