@@ -66,7 +66,7 @@ def _filed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
                     for k in range(found.shape[1]):
                         yield same.assign(cell=found[:, k] + (table << 32))
 
-    return vectors.mapInPandas(file, "id long, vector array<double>, cell long")
+    return vectors.mapInPandas(file, f"id long, vector {vectors.schema['vector'].dataType.simpleString()}, cell long")
 
 
 def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -88,9 +88,9 @@ def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = []
         if len(asked) and len(near):
             near = near.sort_values("id")
-            ids, x = near["id"].to_numpy(), np.stack(near["vector"].to_numpy())
+            ids, x = near["id"].to_numpy(), np.stack(near["vector"].to_numpy()).astype(np.float64)
             squares = (x * x).sum(axis=1)
-            for query, vector in zip(asked["id"], asked["vector"]):
+            for query, vector in zip(asked["id"], asked["vector"].map(np.float64)):
                 rough = squares - 2 * (x @ vector) + vector @ vector
                 rough[ids == query] = np.inf
                 keep = np.flatnonzero(np.isfinite(rough))
@@ -122,7 +122,9 @@ def nearest_vectors(
     hold fewer than ``k`` others searches all vectors.
     """
     kept = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
-    columns = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")]
+    # Single precision travels as it is, in half the space; tasks compute in double precision.
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    columns = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector")]
     points, queries = kept.select(*columns), kept.where(is_query).select(*columns).dropDuplicates(["id"])
 
     def ranked(found: DataFrame) -> DataFrame:
