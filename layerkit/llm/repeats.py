@@ -9,6 +9,10 @@ collection, which is indexed by its run-length compressed Burrows-Wheeler
 transform.  Matches with the neighbouring suffix are compared only where a run
 begins and stream on from there, one byte shorter at each step; matches of the
 full length mark the repeats.
+
+Two things are simpler than in a pure index: spans that are equal as a whole are
+found by hash and need none, and a task holds the full suffix order of its own
+small collection, of which only the match lengths are sampled where runs begin.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.common import durable, in_pair_blocks
+from layerkit.operators.broadcast import bounded_broadcast
 
 #: Bytes hashed at each position to choose anchors.
 GRAM = 32
@@ -183,7 +188,6 @@ def _variant_matches(docs: DataFrame, variants: DataFrame, length: int) -> DataF
                 found.extend((anchor, span, a, b) for a, b in zip(*map(np.ndarray.tolist, _intervals(starts))))
         return pd.DataFrame(found, columns=["anchor", "span", "from", "to"])
 
-    wanted = variants.groupBy("id").agg(F.collect_list(F.struct("anchor", "span", "first", "last")).alias("wanted"))
     total = variants.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
     blocks = in_pair_blocks(variants, ["anchor"], "span", VARIANTS)
     wanted = blocks.groupBy("id").agg(F.collect_list(F.struct("anchor", "span", "block", "first", "last")).alias("wanted"))
@@ -199,8 +203,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
     anywhere else, in the same document too; strings are judged on the input,
     overlaps count, and matches never cross documents.  ``kept`` holds the
     remaining bytes, ``n_spans`` counts the maximal removed runs.  Null and short texts lose
-    nothing.  Ids are whole numbers; rows that repeat an id or lack one are
-    not told apart, so ids should be unique.
+    nothing.  Ids are whole numbers and should be unique: rows that repeat an id
+    lose what any of them repeats, and rows without an id lose nothing and do not
+    count as places where a string occurs.
     """
     # One form of the texts serves both joins below, so that they are shuffled once. No id is the least number.
     nobody = F.lit(-(2**63))
@@ -214,8 +219,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id") -
     varied = durable(variants.join(varied, "anchor").select("anchor", "span", "one.*"))
     halves = F.array(*[F.when(F.col(side) != 0, F.xxhash64(F.lit(side), side)) for side in ("left", "right")])
     sides = varied.select("anchor", "span", F.explode(halves).alias("half")).where("half is not null")
-    shared = sides.groupBy("anchor", "half").count().where("count > 1").select("anchor", "half")
-    alike = sides.join(shared, ["anchor", "half"]).select("anchor", "span").distinct()
+    shared = durable(sides.groupBy("anchor", "half").count().where("count > 1").select("anchor", "half"))
+    # One anchor can have very many spans: while the shared halves are few, these stay where they are.
+    alike = sides.join(bounded_broadcast(shared), ["anchor", "half"]).select("anchor", "span").distinct()
     compared = durable(varied.join(alike, ["anchor", "span"]).select("anchor", "span", "id", "first", "last"))
     partly = _variant_matches(texts, compared, length)
     wholly = variants.where("n > 1").select("anchor", "span", F.lit(0).alias("from"), (F.col("one.last") - F.col("one.first")).alias("to"))

@@ -49,5 +49,18 @@ def test_removal_matches_brute_force(spark, monkeypatch):
     assert sum(r[1] > 0 for r in got.values()) > 50
 
 
+def test_passages_go_from_the_given_length_on(spark):
+    rng = random.Random(5)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n))
+
+    sizes = [300, 350, 399, 400, 401, 500, 600]
+    passages = {size: "<" + prose(size - 2) + ">" for size in sizes}
+    rows = [(i * 10 + copy, f"{copy}{prose(200)}{copy}{passages[size]}{copy}{prose(200)}") for i, size in enumerate(sizes) for copy in range(2)]
+    removed = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert removed == {i * 10 + copy: size if size >= 400 else 0 for i, size in enumerate(sizes) for copy in range(2)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
