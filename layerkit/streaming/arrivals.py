@@ -63,11 +63,13 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 # -- bronze append -------------------------------------------------------------
 
 
-def _append_each(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+def _append_each(
+    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None], mode: str = "append"
+) -> StreamingQuery:
     """Run ``write(rows, batch)`` for every micro-batch; a batch repeated after a restart keeps its name."""
     run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: write(batch, f"{run}-{batch_id}"))
         .trigger(availableNow=True)
         .start()
@@ -229,6 +231,60 @@ def current_alerts(spark: SparkSession, store: TableStore) -> DataFrame:
     return store.read(STREAM_LAYER, ALERTS_TABLE)
 
 
+# -- overdue departures ---------------------------------------------------------------------
+
+ADMISSIONS = "cicid double, dtaddto string"
+DEPARTURES = "cicid double, depdate double"
+#: One row per change of what is known about a traveller; ``batch`` numbers the micro-batches.
+STAYS = "cicid double, admitted_until date, departed date, batch bigint"
+STAYS_TABLE = "stays"
+
+
+def follow_departures(
+    spark: SparkSession,
+    admissions: str,
+    departures: str,
+    store: TableStore,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Match admissions with departures as the files of both come in, in any order.
+
+    Both streams feed one state per record: the day the traveller may stay until
+    and the first day of departure.  There is no watermark, since a departure may
+    be delivered months late; the state, in RocksDB, grows with the records.  Each
+    micro-batch appends only the records that changed, so a late departure
+    withdraws an alert by a newer row and no earlier row is touched.
+    """
+    use_rocksdb_state(spark)
+
+    def files(folder: str, schema: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(folder)
+
+    # Eight digits; what forms no real date, such as 'D/S', gives none.
+    until = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
+    admitted = files(admissions, ADMISSIONS).select("cicid", until.alias("admitted_until"), F.lit(None).cast("date").alias("departed"))
+    left = files(departures, DEPARTURES).select("cicid", F.lit(None).cast("date").alias("admitted_until"), epoch_days_to_date("depdate").alias("departed"))
+    known = admitted.union(left).groupBy("cicid").agg(F.max("admitted_until").alias("admitted_until"), F.min("departed").alias("departed"))
+
+    def each(changed: DataFrame, batch: str) -> None:
+        number = int(batch.rpartition("-")[2])
+        store.append(changed.where("admitted_until is not null").withColumn("batch", F.lit(number).cast("bigint")), STREAM_LAYER, STAYS_TABLE, batch)
+
+    return _append_each(known, checkpoint, each, "update")
+
+
+def overdue_departures(spark: SparkSession, store: TableStore, report_day: str) -> DataFrame:
+    """Travellers whose admitted-until day is before ``report_day`` and who have not left by then: ``cicid``, ``admitted_until``, ``days_over``."""
+    stays = store.read(STREAM_LAYER, STAYS_TABLE) if store.exists(STREAM_LAYER, STAYS_TABLE) else spark.createDataFrame([], STAYS)
+    latest = stays.groupBy("cicid").agg(F.max_by(F.struct("admitted_until", "departed"), "batch").alias("stay")).select("cicid", "stay.*")
+    day = F.to_date(F.lit(report_day))
+    return latest.where((F.col("admitted_until") < day) & (F.col("departed").isNull() | (F.col("departed") > day))).select(
+        "cicid", "admitted_until", F.date_diff(day, "admitted_until").alias("days_over")
+    )
+
+
 # -- silver, incrementally ----------------------------------------------------------------
 
 

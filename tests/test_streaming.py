@@ -154,3 +154,24 @@ def test_port_surges_stream_equals_batch_rule(spark, landing, run):
 def test_surge_rule_matches_sql_on_odd_rows(spark, odd_landing, odd_duck):
     counts = streams._daily_counts(spark.read.parquet(f"{odd_landing}/arrivals.parquet"))
     assert_matches_sql(streams.surge_alerts(counts), odd_duck, oracles.statement("port_surges"))
+
+
+def test_late_departure_withdraws_an_alert_across_restarts(spark, tmp_path):
+    base = str(tmp_path)
+    store = TableStore(spark, f"{base}/table")
+
+    def deliver(folder, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{folder}")
+
+    def overdue():
+        streams.follow_departures(spark, f"{base}/admissions", f"{base}/departures", store, f"{base}/checkpoint", 1)
+        return sorted((r.cicid, r.days_over) for r in streams.overdue_departures(spark, store, "2016-12-31").collect())
+
+    day = 20454.0  # 2016-01-01
+    deliver("admissions", [(1.0, "12012016"), (2.0, "12212016"), (3.0, "D/S"), (4.0, "12312016"), (5.0, "13402016"), (6.0, None)], streams.ADMISSIONS)
+    deliver("departures", [(7.0, day + 10), (2.0, day + 400)], streams.DEPARTURES)  # 7 leaves before its admission is known
+    assert overdue() == [(1.0, 30), (2.0, 10)]
+    assert overdue() == [(1.0, 30), (2.0, 10)]  # restart, nothing new
+    deliver("admissions", [(7.0, "02012016"), (8.0, "12302016")], streams.ADMISSIONS)
+    deliver("departures", [(1.0, day + 340.7)], streams.DEPARTURES)
+    assert overdue() == [(2.0, 10), (8.0, 1)]
