@@ -5,21 +5,22 @@ for each term, the positions at which it occurs.  A phrase is answered from
 its rarest term: that posting list, shifted to where the phrase would start,
 is intersected with the shifted lists of the other terms, rarest first, and
 most phrases are ruled out by their first lists.  Nothing is shuffled; the
-benchmark travels to the index in blocks of proven size.
+benchmark travels to the index in blocks of proven size, one at a time.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.common import given, set_apart
+from layerkit.llm.common import given, set_apart, stored
 
 #: Most bytes of benchmark text in one broadcast block.
 BLOCK_BYTES = 16 << 20
@@ -45,6 +46,11 @@ class PhraseSet:
         self.length = length
         self.terms = {w: i for i, w in enumerate(sorted({w for p in phrases for w in p}))}
         self.phrases = [([self.terms[w] for w in p], sorted(items)) for p, items in phrases.items()]
+        self._padded = np.array([p + p[-1:] * (length - len(p)) for p, _ in self.phrases], np.int32).reshape(-1, length)
+
+    def possible(self, index: PositionalIndex) -> Iterator[tuple[list[int], list[str]]]:
+        """The phrases all of whose terms occur in the index."""
+        return (self.phrases[i] for i in np.flatnonzero((index.counts[self._padded] > 0).all(axis=1)))
 
 
 class PositionalIndex:
@@ -63,12 +69,12 @@ class PositionalIndex:
         known = np.flatnonzero(tokens >= 0)
         self.size = at
         self._positions = known[np.argsort(tokens[known], kind="stable")]
-        self._counts = np.bincount(tokens[known], minlength=len(terms))
-        self._bounds = np.r_[0, np.cumsum(self._counts)].tolist()
+        self.counts = np.bincount(tokens[known], minlength=len(terms))
+        self._bounds = np.r_[0, np.cumsum(self.counts)].tolist()
 
     def find(self, phrase: Sequence[int], slack: int = 0) -> np.ndarray:
         """Starts of the phrase; with ``slack``, of places where each term is within so many words of its own."""
-        counts = self._counts[phrase]
+        counts = self.counts[phrase]
         if not counts.min():
             return np.empty(0, np.int64)
         starts = None
@@ -95,47 +101,63 @@ def find_benchmark(
     occurs with every word at most ``slack`` words out of place (none if 0).
     Null texts have no words, items without words or id are never found, and
     repeated items count once.  Columns of these names in ``docs`` are replaced.
+
+    Only one block of the benchmark is in memory at a time: a larger benchmark takes
+    several passes, between which the documents and what was found are stored.
     """
     docs = docs.drop("n_words", "n_hit", "items", "near_items")
     items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("string").alias("item"), "text")
     n_bytes = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_blocks = n_bytes // BLOCK_BYTES + 1
-    blocks = [
-        docs.sparkSession.sparkContext.broadcast(
-            PhraseSet([tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == k).collect()], length)
-        )
-        for k in range(n_blocks)
-    ]
-
-    @F.pandas_udf("n_words int, n_hit int, items array<string>, near_items array<string>")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        texts = texts.tolist()
-        found = [(set(), set()) for _ in texts]
-        cover = None
-        for block in blocks:
-            phrases = block.value
-            index = PositionalIndex(texts, phrases.terms, length + 2 * slack)
-            starts = np.array(index.starts, np.int64)
-            cover = np.zeros(index.size + 1, np.int32) if cover is None else cover
-            for phrase, owners in phrases.phrases:
-                exact = index.find(phrase)
-                cover[exact] += 1
-                cover[exact + len(phrase)] -= 1
-                near = index.find(phrase, slack) if slack else exact[:0]
-                for kind, places in enumerate((exact, near + slack)):
-                    for doc in set((np.searchsorted(starts, places, "right") - 1).tolist()):
-                        found[doc][kind].update(owners)
-        hit = np.r_[0, np.cumsum(np.cumsum(cover[:-1]) > 0)]
+    columns, none = given(docs.columns), F.array()
+    found = set_apart(docs).withColumns({"hits": none.cast("array<int>"), "items": none.cast("array<string>"), "near_items": none.cast("array<string>")})
+    own = found.columns[: len(columns)]
+    for k in range(n_blocks):
+        in_block = items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == k)
+        block = docs.sparkSession.sparkContext.broadcast(PhraseSet([tuple(r) for r in in_block.collect()], length))
+        found = found.withColumn("found", _search(block, length, slack)("own_text", "hits", "items", "near_items"))
+        found = found.select(*[F.col(f"`{c}`") for c in own], "found.*")
+        if k < n_blocks - 1:
+            found = stored(found)
+            block.destroy()
+    return found.select(*columns, "n_words", "n_hit", "items", "near_items")
+
+
+def _search(block: Broadcast, length: int, slack: int) -> Callable[..., Column]:
+    """Adds what a block of phrases finds in each text to what is known: hit stretches ``[from, to, from, to, ...]`` and items."""
+
+    @F.pandas_udf("n_words int, n_hit int, hits array<int>, items array<string>, near_items array<string>")
+    def search(texts: pd.Series, hits: pd.Series, items: pd.Series, near_items: pd.Series) -> pd.DataFrame:
+        phrases = block.value
+        index = PositionalIndex(texts.tolist(), phrases.terms, length + 2 * slack)
+        starts, known = np.array(index.starts, np.int64), [tuple(map(set, pair)) for pair in zip(items, near_items)]
+        edges = np.zeros(index.size + 1, np.int32)
+        for start, stretches in zip(index.starts, hits):
+            for i, at in enumerate(stretches):
+                edges[start + at] += -1 if i % 2 else 1
+        for phrase, owners in phrases.possible(index):
+            exact = index.find(phrase)
+            edges[exact] += 1
+            edges[exact + len(phrase)] -= 1
+            near = index.find(phrase, slack) if slack else exact[:0]
+            for kind, places in enumerate((exact, near + slack)):
+                for doc in set((np.searchsorted(starts, places, "right") - 1).tolist()):
+                    known[doc][kind].update(owners)
+        hit = np.cumsum(edges) > 0
+        changes = np.flatnonzero(np.diff(hit, prepend=False))  # where hit stretches begin and end, in turn
+        bounds = np.searchsorted(changes, np.r_[starts, index.size + 1])
+        stretches = [changes[a:b] - start for a, b, start in zip(bounds, bounds[1:], index.starts)]
         return pd.DataFrame(
             {
                 "n_words": index.n_words,
-                "n_hit": [int(hit[s + n] - hit[s]) for s, n in zip(index.starts, index.n_words)],
-                "items": [sorted(exact) for exact, _ in found],
-                "near_items": [sorted(near) for _, near in found],
+                "n_hit": [int((s[1::2] - s[::2]).sum()) for s in stretches],
+                "hits": stretches,
+                "items": [sorted(exact) for exact, _ in known],
+                "near_items": [sorted(near) for _, near in known],
             }
         )
 
-    return set_apart(docs).withColumn("found", search("own_text")).select(*given(docs.columns), "found.*")
+    return search
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
