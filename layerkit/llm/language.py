@@ -49,7 +49,11 @@ def _grams(text: str) -> Counter:
 
 
 def language_profiles(docs: DataFrame, lang_col: str = "lang", max_texts: int = 20_000) -> dict[str, dict[str, float]]:
-    """Log-probability of letter trigrams in each language, from at most ``max_texts`` labelled texts chosen by hash."""
+    """Log-probability of letter trigrams in each language, from at most ``max_texts`` labelled texts chosen by hash.
+
+    A profile keeps its :data:`PROFILE_GRAMS` most frequent trigrams.  Alphabets stay far
+    below that (about 2,000 in prose); scripts with thousands of signs lose their rarest.
+    """
     sample = docs.where(F.col(lang_col).isNotNull() & F.col("text").isNotNull()).select("doc_id", F.col(lang_col).alias("lang"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts).select("doc_id")
     labelled = docs.select("doc_id", F.col(lang_col).alias("lang"), "text").join(F.broadcast(sample), "doc_id")

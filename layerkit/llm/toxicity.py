@@ -150,7 +150,8 @@ def character_model(docs: DataFrame) -> CharacterModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, n_features: int = 1000) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic); the character model covers all of ``docs``.
 
-    At most ``max_texts`` labelled texts, chosen by hash, train the classifier.
+    At most ``max_texts`` labelled texts, chosen by hash, train the classifier, which
+    weighs the ``n_features`` word features that tell toxic texts best and ignores the others.
     Labels that are null or without a document are left out.
     """
     characters = character_model(docs)
