@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,45 @@ def arrivals_by_temperature(silver: DataFrame, temperatures: DataFrame, year: in
     )
 
 
+#: What the yearly arrivals of a city are explained by.
+DRIVERS = ("log_population", "foreign_born_share", "median_age")
+
+
+def arrivals_drivers(silver: DataFrame, census: DataFrame, year: int = YEAR) -> DataFrame:
+    """Least-squares fit of the logarithm of a city's arrivals on :data:`DRIVERS`: one row per term.
+
+    Cities match by name and state but for case.  Each counts the same; those
+    without arrivals or without one of the values are left out.  Spark
+    reduces the cities to their means and covariances, from which the four
+    coefficients and standard errors follow (NULL with fewer than five cities).
+    """
+    arrivals = silver.where(F.year("arrdate") == year).groupBy(
+        fold_case("application_city").alias("__city"), fold_case("application_state").alias("__state")
+    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    age = F.when(~F.isnan("median_age"), F.col("median_age"))
+    cities = census.groupBy(fold_case("city").alias("__city"), fold_case("state_code").alias("__state")).agg(
+        F.max("total_population").alias("population"), F.max("foreign_born").alias("foreign_born"), F.max(age).alias("median_age")
+    )
+    rows = arrivals.join(cities, ["__city", "__state"]).where("population > 0").select(
+        F.log("population").alias(DRIVERS[0]), (F.col("foreign_born") / F.col("population")).alias(DRIVERS[1]), "median_age",
+        F.log("arrivals").alias("y"),
+    ).dropna()
+    names = [*DRIVERS, "y"]
+    pairs = [F.covar_pop(a, b) for a in names for b in names]
+    n, *found = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in names], *pairs).first()
+    terms = [("intercept", None, None, n), *[(name, None, None, n) for name in DRIVERS]]
+    if n > 4:
+        means, covariances = np.array(found[:4]), np.array(found[4:]).reshape(4, 4)
+        inverse = np.linalg.pinv(covariances[:3, :3])
+        slopes = inverse @ covariances[:3, 3]
+        variance = n * (covariances[3, 3] - slopes @ covariances[:3, 3]) / (n - 4)
+        at_zero = (1 + means[:3] @ inverse @ means[:3]) / n
+        values = [means[3] - slopes @ means[:3], *slopes]
+        errors = np.sqrt(variance * np.r_[at_zero, np.diag(inverse) / n])
+        terms = [(name, float(v), float(e), n) for (name, *_), v, e in zip(terms, values, errors)]
+    return silver.sparkSession.createDataFrame(terms, "term string, coefficient double, standard_error double, cities bigint")
+
+
 # -- jobs ---------------------------------------------------------------------
 
 
@@ -92,5 +132,11 @@ def city_arrivals_temperature(spark: SparkSession, landing: str) -> DataFrame:
     return arrivals_by_temperature(silver_arrivals_from_raw(spark, landing), temperatures)
 
 
+def city_arrivals_drivers(spark: SparkSession, landing: str) -> DataFrame:
+    """How a city's population, its foreign-born share and its age go with its yearly arrivals."""
+    use_utc(spark)
+    return arrivals_drivers(silver_arrivals_from_raw(spark, landing), raw.read_raw(spark, landing, "city_census"))
+
+
 #: The jobs of this module, each a function of (spark, landing folder).
-JOBS = ("visitors_present_daily", "city_arrivals_temperature")
+JOBS = ("visitors_present_daily", "city_arrivals_temperature", "city_arrivals_drivers")
