@@ -26,8 +26,8 @@ from layerkit.operators.broadcast import bounded_broadcast
 PRIOR_PAGES = 5.0
 #: Letter groups of a text that count as independent evidence: neighbours overlap, so more add nothing.
 EVIDENCE_GRAMS = 30
-#: Letter groups a language profile keeps.
-PROFILE_GRAMS = 20_000
+#: Language shares broadcast without question: rows times languages.
+MAX_BROADCAST_SHARES = 4_000_000
 # What is left open runs to the end of the page; this also keeps the search linear.
 _HIDDEN = re.compile(r"<(script|style|nav|noscript|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.S | re.I)
 _TAG = re.compile(r"<[a-z/!?][^>]*(?:>|\Z)", re.I)
@@ -51,8 +51,8 @@ def _grams(text: str) -> Counter:
 def language_profiles(docs: DataFrame, lang_col: str = "lang", max_texts: int = 20_000) -> dict[str, dict[str, float]]:
     """Log-probability of letter trigrams in each language, from at most ``max_texts`` labelled texts chosen by hash.
 
-    A profile keeps its :data:`PROFILE_GRAMS` most frequent trigrams.  Alphabets stay far
-    below that (about 2,000 in prose); scripts with thousands of signs lose their rarest.
+    A profile keeps every trigram of these texts, which also bound its size.  Its
+    entry ``""`` is for trigrams that the language lacks.
     """
     sample = docs.where(F.col(lang_col).isNotNull() & F.col("text").isNotNull()).select("doc_id", F.col(lang_col).alias("lang"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts).select("doc_id")
@@ -67,13 +67,14 @@ def language_profiles(docs: DataFrame, lang_col: str = "lang", max_texts: int =
                 yield pd.DataFrame({"lang": lang, "gram": list(grams), "n": list(grams.values())})
 
     counts = labelled.select("lang", "text").mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = durable(counts)
+    found = counts.toPandas().sort_values(["lang", "gram"])
+    # Half an occurrence is added for every trigram of any language, and for one never seen.
+    added = 0.5 * (found["gram"].nunique() + 1)
     profiles: dict[str, dict[str, float]] = {}
-    langs = [r.lang for r in counts.select("lang").distinct().collect()]
-    for lang in sorted(langs):
-        rows = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(PROFILE_GRAMS).collect()
-        total = sum(r.n for r in rows) + 0.5 * PROFILE_GRAMS
-        profiles[lang] = {r.gram: float(np.log((r.n + 0.5) / total)) for r in rows} | {"": float(np.log(0.5 / total))}
+    for lang, rows in found.groupby("lang"):
+        total = rows["n"].sum() + added
+        logs = np.log((rows["n"].to_numpy() + 0.5) / total)
+        profiles[lang] = dict(zip(rows["gram"], logs.tolist())) | {"": float(np.log(0.5 / total))}
     return profiles
 
 
@@ -141,10 +142,11 @@ def identify_languages(pages: DataFrame, profiles: dict[str, dict[str, float]])
         # P(declared | language) up to a factor: P(language | declared) / P(language).
         F.zip_with(_leaning(F.col("sums"), crawl_shares), crawl_shares, lambda a, b: a / b).alias("declared_likelihood"),
     )
+    most = MAX_BROADCAST_SHARES // max(n, 1)
     joined = (
-        evidence.join(bounded_broadcast(by_declared), F.col("declared") == F.col("known_declared"))
-        .join(bounded_broadcast(by_suffix), F.col("suffix") == F.col("known_suffix"))
-        .join(bounded_broadcast(by_host), F.col("host") == F.col("known_host"))
+        evidence.join(bounded_broadcast(by_declared, max_rows=most), F.col("declared") == F.col("known_declared"))
+        .join(bounded_broadcast(by_suffix, max_rows=most), F.col("suffix") == F.col("known_suffix"))
+        .join(bounded_broadcast(by_host, max_rows=most), F.col("host") == F.col("known_host"))
     )
     prior = _leaning(F.col("host_sums"), F.col("suffix_shares"), F.col("share"))
     fused = F.zip_with(F.zip_with(prior, "declared_likelihood", lambda a, b: a * b), "text_likelihood", lambda a, b: a * b)
