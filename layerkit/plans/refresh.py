@@ -23,8 +23,9 @@ from layerkit.operators.quality import QualityGateError, TableContract, contract
 from layerkit.plans import contracts, gold, schemas
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import write_bronze, write_lookups
-from layerkit.plans.silver import write_silver, write_silver_arrivals
+from layerkit.plans.silver import stored_entries, write_silver, write_silver_arrivals
 from layerkit.session import use_utc
+from layerkit.sources.labels import lookup_entries
 from layerkit.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -175,18 +176,32 @@ def delivered_files_refresh(spark: SparkSession, landing: str) -> DataFrame:
     return store.read(gold.LAYER, gold.TABLE)
 
 
+MOVED_COUNTS = StructType(
+    [*[schemas.GOLD[key] for key in schemas.GOLD_KEYS], StructField("count_before", LongType()), StructField("count_after", LongType())]
+)
+
+
 def relabel_layers(store: TableStore, label_files: DataFrame) -> DataFrame:
-    """Rebuild silver and gold with revised description files; the gold counts that moved.
+    """Bring silver and gold up to revised description files; the gold counts that moved.
 
     The arrivals come from bronze and the cities from silver, as stored.  One
     row per gold group whose count differs: its keys, ``count_before`` and
-    ``count_after``, 0 where the group is absent.
+    ``count_after``, 0 where the group is absent.  Files with the entries that are
+    in force already, in whatever order, leave every table alone.  The lookups
+    are replaced last, so a run that was stopped does its work when repeated.
     """
-    before = store.read(gold.LAYER, gold.TABLE)
-    write_lookups(store, label_files)
-    write_silver_arrivals(store)
-    write_layer(store.spark, "", store, "gold")
-    after = store.read(gold.LAYER, gold.TABLE)
+    entries = lookup_entries(label_files).persist()
+    try:
+        sides = stored_entries(store).withColumn("n", F.lit(-1)).unionByName(entries.withColumn("n", F.lit(1)))
+        if sides.groupBy("lookup", "code", "value").agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+            return store.spark.createDataFrame([], MOVED_COUNTS)
+        before = store.read(gold.LAYER, gold.TABLE)
+        write_silver_arrivals(store, entries)
+        write_layer(store.spark, "", store, "gold")
+        after = store.read(gold.LAYER, gold.TABLE)
+        write_lookups(store, label_files)
+    finally:
+        entries.unpersist()
     # A city with two populations repeats its groups, hence the largest and not the sum.
     sides = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
     counts = [F.coalesce(F.max(F.when(F.col("is_new") == new, F.col("count"))), F.lit(0)) for new in (False, True)]

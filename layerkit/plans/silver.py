@@ -9,6 +9,7 @@ without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,10 +112,16 @@ def silver_temperatures(
     )
 
 
-def write_silver_arrivals(store: TableStore) -> DataFrame:
-    """Decode the stored bronze arrivals with the stored lookups and write them to silver."""
-    lookups = {name: store.read("bronze", name) for name in LOOKUP_TABLES.values()}
-    rows = {name: df.count() for name, df in lookups.items()}
+def stored_entries(store: TableStore) -> DataFrame:
+    """The stored lookups as ``(lookup, code, value)`` entries."""
+    tables = [store.read("bronze", name).select(F.lit(name).alias("lookup"), "code", "value") for name in LOOKUP_TABLES.values()]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def write_silver_arrivals(store: TableStore, entries: DataFrame | None = None) -> DataFrame:
+    """Decode the stored bronze arrivals and write them to silver; labels come from ``entries`` or the stored lookups."""
+    entries = stored_entries(store) if entries is None else entries
+    lookups, rows = lookups_from_entries(entries), row_counts(entries, "lookup")
     decoded = silver_arrivals(store.read("bronze", "i94_immigration"), lookups, lookup_rows=rows)
     return store.overwrite(decoded, LAYER, "i94_immigration")
 
