@@ -104,7 +104,8 @@ class MonthlyTable:
 
     ``merge(stored, batch)`` combines stored rows with those of a file.  It sees
     every stored row of the months in which a record of the file occurs; only
-    these months are written again.
+    these months are written again, one after the other.  A reader meanwhile can
+    see a record that moves to another month in both.
     """
 
     def __init__(
