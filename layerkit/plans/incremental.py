@@ -236,15 +236,15 @@ class GoldIncrementalRefresh:
         months = {None if d is None else d.replace(day=1) for d in touched}
         stored = self.spark.read.schema(FILE_COUNTS).parquet(self.counts_path)
         partial = stored.where(_in_days("arrival_month", list(months)) & _in_days("arrival_date", touched))
-        summed = partial.groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
+        # Each date stays in one task, which sums it, joins it and writes it as one file.  Opening
+        # the files takes longer than filling them, so tasks follow the dates and not their size.
+        tasks = min(len(touched), 4 * self.spark.sparkContext.defaultParallelism)
+        summed = partial.repartition(tasks, "arrival_date").groupBy(*GOLD_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
         recomputed = add_city_population(summed, self.cities, self.city_rows)
         if before:
             empty = self.spark.createDataFrame([(d,) for d in before], "arrival_date date")
-            recomputed = recomputed.unionByName(empty, allowMissingColumns=True)
-        # Each date together, so that it gets a file of its own.
-        recomputed.hint("rebalance", F.col("arrival_date")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("arrival_date").parquet(self.gold_path)
+            recomputed = recomputed.unionByName(empty, allowMissingColumns=True).repartition(tasks, "arrival_date")
+        recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(self.gold_path)
         return touched
 
     def silver(self) -> DataFrame:
