@@ -13,12 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import BinaryType, DateType, StructType
 
 from layerkit.operators.broadcast import row_counts
 from layerkit.plans import landing as raw
 from layerkit.plans.bronze import bronze_cities
 from layerkit.plans.gold import TABLE, add_city_population, documented, group_arrivals
+from layerkit.plans.patterns import SKETCH_LG_K, returning_from_sketches, traveller_sketches
 from layerkit.plans.schemas import ARRIVALS, GOLD, GOLD_KEYS, VERSION_COLUMNS
 from layerkit.plans.silver import lookups_from_entries, silver_arrivals
 from layerkit.session import use_utc
@@ -100,7 +101,7 @@ def add_versions(history: DataFrame, batch: DataFrame, key: str = "cicid", versi
 
 
 class MonthlyTable:
-    """A bronze table of arrival records kept by file month, one stored table per month.
+    """A table kept by file month, one stored table per month: arrival records, or what was gathered from them.
 
     ``merge(stored, batch)`` combines stored rows with those of a file.  It sees
     every stored row of the months in which a record of the file occurs; only
@@ -109,9 +110,14 @@ class MonthlyTable:
     """
 
     def __init__(
-        self, store: TableStore, name: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        store: TableStore,
+        name: str,
+        schema: StructType,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        layer: str = "bronze",
     ) -> None:
-        self.store, self.name, self.schema, self.merge = store, name, schema, merge
+        self.store, self.name, self.schema, self.merge, self.layer = store, name, schema, merge, layer
 
     def _table(self, month: float) -> str:
         return f"{self.name}/i94mon={month}"
@@ -119,11 +125,15 @@ class MonthlyTable:
     def read(self, months: set[float] | None = None) -> DataFrame:
         """The stored rows, of all months or of those given."""
         spark = self.store.spark
-        stored = _month_folders(spark, self.store.path("bronze", self.name))
-        paths = [self.store.current_path("bronze", self._table(m)) for m in stored if months is None or m in months]
+        stored = _month_folders(spark, self.store.path(self.layer, self.name))
+        paths = [self.store.current_path(self.layer, self._table(m)) for m in stored if months is None or m in months]
         paths = [p for p in paths if p]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
+    def replace_month(self, month: float, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all that the month held."""
+        self.store.overwrite(rows, self.layer, self._table(month), allow_schema_change=True)
+
     def apply_file(self, batch: DataFrame) -> list[float]:
         """Merge one file; returns the months written."""
         # Only ids and months are read to find what the file touches.
@@ -135,7 +145,7 @@ class MonthlyTable:
             # The file's own month comes first, so a record that moves is never missing.
             for month in sorted(months, reverse=True):
                 rows = merged.where(F.col("i94mon") == month)
-                self.store.overwrite(rows, "bronze", self._table(month), allow_schema_change=True)
+                self.replace_month(month, rows)
         finally:
             merged.unpersist()
         return sorted(months)
@@ -165,6 +175,24 @@ def record_version_history(spark: SparkSession, folder: str, store: TableStore,
     return target.read()
 
 
+#: Travellers of one month of arrival, as far as one file holds them.
+SKETCHES = StructType().add("month", DateType()).add("sketch", BinaryType())
+
+
+def estimate_returning_travellers(
+    spark: SparkSession, folder: str, store: TableStore, table: str, lg_k: int = SKETCH_LG_K
+) -> DataFrame:
+    """Sketch the travellers of the monthly files in ``folder``; return who comes back, over all files sketched so far.
+
+    ``table`` keeps a sketch per file and month of arrival, so a new file is the only
+    one read, and a corrected one replaces the sketches of its month.
+    """
+    stored = MonthlyTable(store, table, SKETCHES, layer="silver")
+    for month, batch in monthly_batches(spark, folder):
+        stored.replace_month(month, traveller_sketches(batch, lg_k))
+    return returning_from_sketches(stored.read(), lg_k)
+
+
 def _in_days(column: str, days: list) -> F.Column:
     """``column`` is one of ``days``; never NULL (a NULL day in the list matches NULL)."""
     known = [d for d in days if d is not None]

@@ -27,9 +27,7 @@ def returning(arrivals: DataFrame) -> DataFrame:
     are counted.  Pairs of months come from these few sets: travellers are
     never joined with each other.
     """
-    month = F.trunc(epoch_days_to_date("arrdate"), "month").alias("month")
-    known = arrivals.where(F.col("admnum").isNotNull() & ~F.isnan("admnum")).select("admnum", month).where("month is not null")
-    sets = known.groupBy("admnum").agg(F.sort_array(F.collect_set("month")).alias("months"))
+    sets = _travellers(arrivals).groupBy("admnum").agg(F.sort_array(F.collect_set("month")).alias("months"))
     sets = sets.groupBy("months").agg(F.count(F.lit(1)).alias("travellers"))
     # A month on its own gives its travellers; a pair of months, those who return.
     single = sets.select(F.explode("months").alias("arrival_month"), F.lit(None).cast("date").alias("later_month"), "travellers")
@@ -54,6 +52,45 @@ def returning_travellers(spark: SparkSession, landing: str) -> DataFrame:
     return returning(raw.read_raw(spark, landing, raw.ARRIVALS))
 
 
+#: Binary logarithm of the travellers up to which a sketch is exact; a full sketch takes half a megabyte.
+SKETCH_LG_K = 16
+
+
+def _travellers(arrivals: DataFrame) -> DataFrame:
+    """Admission number and month of arrival of every row that has both."""
+    month = F.trunc(epoch_days_to_date("arrdate"), "month").alias("month")
+    return arrivals.where(F.col("admnum").isNotNull() & ~F.isnan("admnum")).select("admnum", month).where("month is not null")
+
+
+def traveller_sketches(arrivals: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``(month, sketch)``: the travellers of each month of arrival as a theta sketch, which merges with others and intersects."""
+    return _travellers(arrivals).groupBy("month").agg(F.theta_sketch_agg("admnum", lg_k).alias("sketch"))
+
+
+def returning_from_sketches(sketches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """The columns of :func:`returning`, estimated from sketches alone, and ``standard_error`` of ``returned``.
+
+    A month may have several sketches, such as one from each file with arrivals in
+    it.  Months of up to ``2**lg_k`` travellers are exact.  Beyond that the error
+    is the square root of ``returned`` times the travellers of the larger month over ``2**lg_k``.
+    """
+    merged = sketches.groupBy("month").agg(F.theta_union_agg("sketch", lg_k).alias("sketch"))
+    merged = merged.withColumn("n", F.theta_sketch_estimate("sketch"))
+    # Months are paired by name first: there are as many as the calendar has.
+    present = merged.agg(F.sort_array(F.collect_set("month")).alias("present"))
+    pairs = present.select(F.explode("present").alias("arrival_month"), "present").select(
+        "arrival_month", F.explode(F.filter("present", lambda m: m > F.col("arrival_month"))).alias("later_month")
+    )
+    first = merged.select(F.col("month").alias("arrival_month"), F.col("sketch").alias("first"), F.col("n").alias("travellers"))
+    later = merged.select(F.col("month").alias("later_month"), F.col("sketch").alias("later"), F.col("n").alias("later_travellers"))
+    counted = pairs.join(first, "arrival_month").join(later, "later_month").withColumn(
+        "returned", F.theta_sketch_estimate(F.theta_intersection("first", "later"))
+    )
+    larger = F.greatest("travellers", "later_travellers")
+    error = F.when(larger > 2**lg_k, F.sqrt(F.col("returned") * larger / 2**lg_k)).otherwise(0.0)
+    return counted.select("arrival_month", "later_month", "travellers", "returned", error.alias("standard_error"))
+
+
 # -- lost arrivals ----------------------------------------------------------------
 
 #: The decoded columns, in the order in which a pattern names them.

@@ -3,14 +3,16 @@
 import datetime as dt
 import math
 import uuid
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerkit.plans import arrival_reports as ar
-from layerkit.plans import incremental, models, oracles, silver
+from layerkit.plans import incremental, models, oracles, patterns, silver
 from layerkit.plans.gold import gold_arrivals
 from layerkit.session import storage_root
 from layerkit.sources.tables import TableStore
@@ -153,6 +155,25 @@ def test_incremental_gold_equals_full_rebuild(spark, landing, duck):
     assert_matches_sql(gold, duck, oracles.statement("gold_arrivals"))
 
 
+def test_sketched_travellers_follow_the_files_in_force(spark, landing):
+    store = TableStore(spark, f"{storage_root(spark)}/sketches-{uuid.uuid4().hex}")
+    folder = _monthly_folder(spark, landing)
+    files = dict(incremental.monthly_batches(spark, folder))
+    estimated = incremental.estimate_returning_travellers(spark, folder, store, "travellers")
+    exact = patterns.returning(spark.read.parquet(f"{landing}/arrivals.parquet"))
+    assert exact.where("returned > 0").count() > 0
+    # Months this small are exact.
+    assert_same_rows(spark_rows(estimated.drop("standard_error")), spark_rows(exact))
+    assert estimated.where("standard_error != 0").count() == 0
+
+    # A corrected file for one month arrives alone; the others are not read again.
+    corrected, delivery = files[4.0].where("arrdate < 20545 + 10"), f"{storage_root(spark)}/monthly-{uuid.uuid4().hex}"
+    corrected.write.partitionBy("i94mon").parquet(delivery)
+    estimated = incremental.estimate_returning_travellers(spark, delivery, store, "travellers")
+    in_force = reduce(DataFrame.unionByName, [corrected, *(rows for month, rows in files.items() if month != 4.0)])
+    assert_same_rows(spark_rows(estimated.drop("standard_error")), spark_rows(patterns.returning(in_force)))
+
+
 def test_forecast_beats_repeating_last_week(spark, landing):
     fc = models.daily_arrivals_forecast(spark, landing)
     counts = models.daily_port_counts(spark.read.parquet(f"{landing}/arrivals.parquet"))

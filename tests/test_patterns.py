@@ -5,9 +5,11 @@ import itertools
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from layerkit.operators.asof import latest_reading
 from layerkit.plans import patterns, weather
@@ -121,3 +123,28 @@ def test_port_levels_cover_the_year(spark, landing):
         assert all(a.last_day + dt.timedelta(1) == b.first_day for a, b in zip(periods, periods[1:]))
         assert all((p.last_day - p.first_day).days >= 27 for p in periods)
     assert any(len(p) > 1 for p in by_port.values())
+
+
+def test_large_months_are_estimated_within_their_error(spark):
+    # 30,000 travellers in January 2016, of whom 6,000 are back in February; 8,000 more in February and 10 in April.
+    first_day = (dt.date(2016, 1, 1) - dt.date(1960, 1, 1)).days
+    spans = [(0, 30_000, 0), (24_000, 38_000, 40), (0, 10, 100)]
+    rows = [spark.range(a, b).selectExpr("double(id) admnum", f"double({first_day + day}) arrdate") for a, b, day in spans]
+    sketches = [patterns.traveller_sketches(part, lg_k=10) for r in rows for part in (r.where("admnum % 3 = 0"), r.where("admnum % 3 < 2"), r.where("admnum % 3 = 2"))]
+    found = {
+        (r.arrival_month.month, r.later_month.month): r
+        for r in patterns.returning_from_sketches(reduce(DataFrame.union, sketches), lg_k=10).collect()
+    }
+    assert set(found) == {(1, 2), (1, 4), (2, 4)}
+    pair = found[1, 2]
+    assert 0 < pair.standard_error < 1000 and abs(pair.returned - 6_000) < 3 * pair.standard_error
+    assert abs(pair.travellers - 30_000) < 3 * 30_000 / 2**5
+    assert found[2, 4].returned == 0
+    assert patterns.returning_from_sketches(sketches[0].limit(0)).collect() == []
+
+
+def test_rows_without_traveller_or_day_are_left_out_of_sketches(spark):
+    rows = [(1.0, 20454.0), (1.0, 20454.0), (None, 20454.0), (float("nan"), 20454.0), (2.0, None), (1.0, 20500.0)]
+    arrivals = spark.createDataFrame(rows, "admnum double, arrdate double")
+    found = patterns.returning_from_sketches(patterns.traveller_sketches(arrivals)).collect()
+    assert [(r.travellers, r.returned, r.standard_error) for r in found] == [(1, 1, 0.0)]
