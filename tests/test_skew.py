@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from layerkit.operators import broadcast
 from layerkit.operators.quality import TableContract, contract_report
 from layerkit.plans.gold import gold_arrivals
 from layerkit.plans.incremental import upsert_latest
@@ -70,3 +71,16 @@ def test_upsert_of_a_hot_record_id_is_one_aggregation(spark):
     assert "partial_max_by" in plan and "Window" not in plan
     rows = merged.collect()
     assert len(rows) == 1 and rows[0].dtadfile == "00004999"
+
+
+def test_few_rows_with_long_texts_or_arrays_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 10_000)
+
+    def hinted(df, **known):
+        return "ResolvedHint" in broadcast.bounded_broadcast(df, **known)._jdf.queryExecution().analyzed().toString()
+
+    few = spark.range(10)
+    assert hinted(few) and hinted(few.selectExpr("id", "'short' AS `a.b`", "CAST(NULL AS string) AS c")) and hinted(few.selectExpr("'x' AS a").limit(0))
+    assert not hinted(few.selectExpr("id", "repeat('x', 2000) AS a"))
+    assert not hinted(few.selectExpr("id", "sequence(0, 2000) AS a"))
+    assert not hinted(few, max_rows=9) and not hinted(few.selectExpr("'x' AS a"), max_rows=9) and hinted(few, rows=5, max_rows=9)
