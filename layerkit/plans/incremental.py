@@ -10,6 +10,7 @@ anywhere goes on by applying its last file again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,16 +78,19 @@ def add_versions(history: DataFrame, batch: DataFrame, key: str = "cicid", versi
     version; a stored row stays when a new one repeats it.  ``version`` counts
     from 1 in order of ``version_col``, NULL first, ``replaced_on`` is the next
     version's value and ``is_current`` marks the last.  Records without a row
-    in the batch keep their numbers.  Copies collapse before the window, which
-    therefore holds a record's versions and never its repeats.
+    in the batch keep their numbers.  Rows are shuffled once, by record; copies
+    collapse before the window, which therefore holds a record's versions and
+    never its repeats.
     """
     columns = batch.columns
     tagged = history.select(*columns, "version", "replaced_on", "is_current", F.lit(0).alias("__new")).unionByName(
         batch.withColumn("__new", F.lit(1)), allowMissingColumns=True
     )
     stored_first = F.min_by(F.struct(*columns, "version", "replaced_on", "is_current"), "__new")
-    versions = tagged.groupBy(key, version_col).agg(stored_first.alias("__row"), F.max("__new").alias("__new"))
-    record = Window.partitionBy(key)
+    # Spark rewrites a floating key when it groups by it and would shuffle again; an integer beside it stays.
+    spread = tagged.withColumn("__hash", F.xxhash64(key)).repartition("__hash")
+    versions = spread.groupBy("__hash", key, version_col).agg(stored_first.alias("__row"), F.max("__new").alias("__new"))
+    record = Window.partitionBy("__hash", key)
     in_order = record.orderBy(F.col(version_col).asc_nulls_first())
     following = F.lead(F.struct(version_col)).over(in_order)
     numbered = versions.withColumns(
@@ -104,7 +108,7 @@ class MonthlyTable:
     """A table kept by file month, one stored table per month: arrival records, or what was gathered from them.
 
     ``merge(stored, batch)`` combines stored rows with those of a file.  It sees
-    every stored row of the months in which a record of the file occurs; only
+    every stored row of the months that share a record with the file's month; only
     these months are written again, one after the other.  A reader meanwhile can
     see a record that moves to another month in both.
     """
@@ -134,11 +138,14 @@ class MonthlyTable:
         """Store ``rows`` in place of all that the month held."""
         self.store.overwrite(rows, self.layer, self._table(month), allow_schema_change=True)
 
-    def apply_file(self, batch: DataFrame) -> list[float]:
-        """Merge one file; returns the months written."""
-        # Only ids and months are read to find what the file touches.
-        held = self.read().join(batch.select("cicid"), "cicid", "left_semi").select("i94mon")
-        months = {r[0] for r in held.union(batch.select("i94mon")).distinct().collect()}
+    def apply_files(self, batches: list[tuple[float, DataFrame]]) -> None:
+        """Merge the files of ``batches``, given with their months, one after the other."""
+        shared = months_sharing_records([self.read(), *(batch for _, batch in batches)])
+        for month, batch in batches:
+            stored = _month_folders(self.store.spark, self.store.path(self.layer, self.name))
+            self._apply(batch, {month} | {m for m in stored if m in shared.get(month, ())})
+
+    def _apply(self, batch: DataFrame, months: set[float]) -> None:
         merged = self.merge(self.read(months), batch)
         merged = merged.persist() if len(months) > 1 else merged
         try:
@@ -148,7 +155,24 @@ class MonthlyTable:
                 self.replace_month(month, rows)
         finally:
             merged.unpersist()
-        return sorted(months)
+
+
+def months_sharing_records(tables: list[DataFrame], key: str = "cicid", month_col: str = "i94mon") -> dict[float, set[float]]:
+    """For each month of ``tables``, the months in which one of its records occurs, itself included.
+
+    Only ids and months are read, and each id is shuffled once, with its months as bits.
+    """
+    places = reduce(DataFrame.union, [t.select(key, month_col) for t in tables])
+    months = sorted(r[0] for r in places.select(month_col).where(F.col(month_col).isNotNull()).distinct().collect())
+    if not months:
+        return {}
+    # Beyond 62 months some have a bit in common and count as shared when one of them is.
+    bits = {m: 1 << i % 62 for i, m in enumerate(months)}
+    bit = F.element_at(F.create_map(*[F.lit(x) for pair in bits.items() for x in pair]), F.col(month_col))
+    records = places.where(F.col(key).isNotNull()).groupBy(key).agg(F.bit_or(bit).alias("bits"))
+    of_bit = [F.bit_or(F.when(F.col("bits").bitwiseAND(F.lit(b)) != 0, F.col("bits"))) for b in sorted(set(bits.values()))]
+    found = dict(zip(sorted(set(bits.values())), records.agg(*of_bit).first()))
+    return {m: {n for n in months if (found[bits[m]] or 0) & bits[n]} | {m} for m in months}
 
 
 def upsert_monthly_files(spark: SparkSession, folder: str, store: TableStore, table: str) -> DataFrame:
@@ -157,8 +181,7 @@ def upsert_monthly_files(spark: SparkSession, folder: str, store: TableStore, ta
     The table holds one row per ``cicid`` after every file; an absent one starts empty.
     """
     target = MonthlyTable(store, table, ARRIVALS, upsert_latest)
-    for _, batch in monthly_batches(spark, folder):
-        target.apply_file(batch)
+    target.apply_files(monthly_batches(spark, folder))
     return target.read()
 
 
@@ -170,8 +193,7 @@ def record_version_history(spark: SparkSession, folder: str, store: TableStore,
     """
     schema = StructType([*ARRIVALS.fields, *VERSION_COLUMNS.fields])
     target = MonthlyTable(store, table, schema, add_versions)
-    for _, batch in monthly_batches(spark, folder):
-        target.apply_file(batch)
+    target.apply_files(monthly_batches(spark, folder))
     return target.read()
 
 

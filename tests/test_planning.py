@@ -3,7 +3,7 @@
 import datetime as dt
 
 from layerkit.plans.demand import arrivals_by_temperature, daily_presence
-from layerkit.plans.incremental import add_versions
+from layerkit.plans.incremental import add_versions, months_sharing_records
 from layerkit.plans.ports import match_port_cities
 
 
@@ -59,3 +59,20 @@ def test_ports_find_their_city_by_words(spark):
     ports = spark.createDataFrame([(x, 1) for x in labels], "i94port_value string, arrivals int")
     found = {r.i94port_value: (r.city_key, r.state_key) for r in match_port_cities(ports, cities).collect()}
     assert found == {"PORT ANN TX (CHK)": ("port ann", "tx"), "LIMA, NY #2": ("lima", "ny"), "SOLO PIER": ("solo", "ut")}
+
+
+def test_a_file_is_merged_with_one_shuffle_of_its_rows(spark):
+    columns = "cicid double, dtadfile string, airline string"
+    empty = spark.createDataFrame([], f"{columns}, version int, replaced_on string, is_current boolean")
+    history = add_versions(empty, spark.createDataFrame([(1.0, "20160105", "AA"), (None, None, "BB")], columns))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.version for r in history.collect()) == [1, 1]
+
+
+def test_only_months_with_a_record_in_common_are_merged(spark):
+    schema = "cicid double, i94mon double"
+    stored = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (None, 2.0)], schema)
+    files = spark.createDataFrame([(1.0, 3.0), (3.0, 3.0), (3.0, 4.0), (None, 5.0)], schema)
+    assert months_sharing_records([stored, files]) == {1.0: {1.0, 3.0}, 2.0: {2.0}, 3.0: {1.0, 3.0, 4.0}, 4.0: {3.0, 4.0}, 5.0: {5.0}}
+    many = spark.createDataFrame([(float(m % 70), float(m)) for m in range(140)], schema)
+    assert all({m, (m + 70) % 140} <= found for m, found in months_sharing_records([many]).items())
