@@ -347,16 +347,16 @@ def quarantine_invalid(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append valid arrivals to silver ``i94_immigration`` and the rest, with a reason, to its quarantine table."""
+    """Append valid arrivals to silver ``i94_immigration`` and the rest, with a reason, to its quarantine table.
+
+    Both writes read the batch's files: decoded in memory, the rows are several
+    times as large as there.
+    """
 
     def each(batch: DataFrame, name: str) -> None:
-        batch = batch.persist()
-        try:
-            good, bad = validate_batch(batch, lookups, lookup_rows)
-            store.append(good, "silver", TABLE, name)
-            store.append(bad, "silver", QUARANTINE_TABLE, name)
-        finally:
-            batch.unpersist()
+        good, bad = validate_batch(batch, lookups, lookup_rows)
+        store.append(good, "silver", TABLE, name)
+        store.append(bad, "silver", QUARANTINE_TABLE, name)
 
     return _append_each(arrivals_stream(spark, source, max_files_per_trigger), checkpoint, each)
 
