@@ -5,6 +5,7 @@ from layerkit.operators.joins import DecodeSpec, decode, decode_all, enrich_igno
 from layerkit.operators.profile import (
     column_profile,
     column_range,
+    distinct_rows,
     duplicate_keys,
     preview,
     table_shape,
@@ -29,6 +30,7 @@ __all__ = [
     "contract_reports",
     "decode",
     "decode_all",
+    "distinct_rows",
     "duplicate_keys",
     "enforce",
     "enrich_ignore_case",

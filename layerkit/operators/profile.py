@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from layerkit.operators.broadcast import MAX_BROADCAST_ROWS
+
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """One row: ``table_name``, ``row_count`` and ``column_count``."""
@@ -35,6 +37,23 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "n") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row for each distinct row, as ``df.distinct()``; only rows that may have a copy are shuffled.
+
+    Equal rows have equal hashes, so a row whose hash occurs once has no copy and
+    stays where it is.  Rows that share a hash are compared in full.  If too many
+    hashes are shared to broadcast them, all rows are grouped by theirs.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    shared = duplicate_keys(hashed, ["__hash"], "__n").select("__hash")
+    found = shared.count()
+    if found > MAX_BROADCAST_ROWS:
+        return hashed.repartition("__hash").distinct().drop("__hash")
+    shared = F.broadcast(shared)
+    single = hashed.join(shared, "__hash", "left_anti").drop("__hash")
+    return single.union(hashed.join(shared, "__hash", "left_semi").drop("__hash").distinct())
+
+
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given.
 

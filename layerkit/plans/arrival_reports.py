@@ -16,7 +16,7 @@ from layerkit.functions.dates import epoch_days_to_date, month_start
 from layerkit.functions.text import fold_case
 from layerkit.operators.broadcast import bounded_broadcast, row_counts
 from layerkit.operators.joins import flag_matches
-from layerkit.operators.profile import column_profile, column_range, duplicate_keys, preview, table_shape
+from layerkit.operators.profile import column_profile, column_range, distinct_rows, duplicate_keys, preview, table_shape
 from layerkit.plans import landing as raw
 from layerkit.plans.gold import gold_from_raw
 from layerkit.plans.schemas import GOLD_KEYS
@@ -54,7 +54,7 @@ def arrivals_duplicate_cicid(spark: SparkSession, landing: str) -> DataFrame:
 
 def arrivals_distinct_rows(spark: SparkSession, landing: str) -> DataFrame:
     """One row per distinct arrivals row (all 28 columns compared)."""
-    return _arrivals(spark, landing).distinct()
+    return distinct_rows(_arrivals(spark, landing))
 
 
 #: Columns required by default when dropping incomplete arrivals.
