@@ -8,6 +8,7 @@ from layerkit.operators.profile import (
     distinct_rows,
     duplicate_keys,
     preview,
+    row_digest,
     table_shape,
 )
 from layerkit.operators.quality import (
@@ -38,5 +39,6 @@ __all__ = [
     "missing_value",
     "preview",
     "row_counts",
+    "row_digest",
     "table_shape",
 ]

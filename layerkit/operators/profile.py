@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from layerkit.operators.broadcast import MAX_BROADCAST_ROWS
 
@@ -54,6 +54,27 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return single.union(hashed.join(shared, "__hash", "left_semi").drop("__hash").distinct())
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row of numbers and texts: equal where grouping by all columns finds rows equal.
+
+    Texts are preceded by their length, so no two rows give the same input; NULL
+    is empty, and 0.0 is added to numbers because -0.0 equals 0.0.
+    """
+    parts = []
+    for f in df.schema.fields:
+        column = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            value = F.concat(F.octet_length(column).cast("string"), F.lit(":"), column)
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            value = (column + F.lit(0.0).cast(f.dataType)).cast("string")
+        elif isinstance(f.dataType, NumericType):
+            value = column.cast("string")
+        else:
+            raise TypeError(f"{f.name}: {f.dataType.simpleString()} is neither number nor text")
+        parts += [F.coalesce(value, F.lit("")), F.lit(",")]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given.
 

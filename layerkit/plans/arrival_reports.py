@@ -16,7 +16,7 @@ from layerkit.functions.dates import epoch_days_to_date, month_start
 from layerkit.functions.text import fold_case
 from layerkit.operators.broadcast import bounded_broadcast, row_counts
 from layerkit.operators.joins import flag_matches
-from layerkit.operators.profile import column_profile, column_range, distinct_rows, duplicate_keys, preview, table_shape
+from layerkit.operators.profile import column_profile, column_range, distinct_rows, duplicate_keys, preview, row_digest, table_shape
 from layerkit.plans import landing as raw
 from layerkit.plans.gold import gold_from_raw
 from layerkit.plans.schemas import GOLD_KEYS
@@ -41,10 +41,11 @@ def arrivals_duplicate_cicid(spark: SparkSession, landing: str) -> DataFrame:
     """Record ids held by several rows: ``n`` rows, ``versions`` distinct rows among them.
 
     Rows are first collapsed to distinct rows with their multiplicity (NULL
-    equals NULL and NaN equals NaN in grouping), then summed per id.
+    equals NULL and NaN equals NaN), then summed per id.  Rows are told apart by
+    their digests, so only ids and digests are held in memory and shuffled.
     """
     df = _arrivals(spark, landing)
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = df.groupBy("cicid", row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy("cicid")
         .agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("versions"))

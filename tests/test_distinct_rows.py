@@ -3,7 +3,7 @@
 import pytest
 
 from layerkit.operators import profile
-from layerkit.operators.profile import distinct_rows
+from layerkit.operators.profile import distinct_rows, row_digest
 
 SCHEMA = "a string, b string, x double, n int"
 NAN = float("nan")
@@ -29,3 +29,8 @@ def test_distinct_rows_are_those_of_spark(spark, rows, monkeypatch, bound):
 def test_rows_without_a_copy_are_not_shuffled(rows):
     plan = distinct_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "broadcast" in plan
+
+
+def test_digests_tell_rows_apart_as_grouping_does(rows):
+    digests = rows.groupBy(row_digest(rows).alias("d")).count()
+    assert sorted(r["count"] for r in digests.collect()) == sorted(r["count"] for r in rows.groupBy(*rows.columns).count().collect())
