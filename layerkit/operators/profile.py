@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +89,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``null_count``, ``nan_count`` and exact ``distinct_count``.
 
     NULL and NaN counts come from one aggregate without a shuffle.  Exact
-    distinct counts unpivot the table into (column, value) pairs, keeping
-    floating and text values in separate typed slots so that no two values
-    collide through a text rendering, then deduplicate with map-side
-    partial aggregation; NaN is one value and NULL is not counted.
+    distinct counts read and deduplicate each column by itself, so a task never
+    holds the values of more than one; NaN is one value and NULL is not counted.
     """
     fields = df.schema.fields
     floating = {f.name for f in fields if isinstance(f.dataType, (DoubleType, FloatType))}
@@ -107,20 +106,12 @@ def column_profile(df: DataFrame) -> DataFrame:
         + ") AS (column_name, null_count, nan_count)"
     )
 
-    slots = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col(f.name).cast("double") if f.name in floating else F.lit(None).cast("double")).alias("num"),
-                (F.lit(None).cast("string") if f.name in floating else F.col(f.name).cast("string")).alias("txt"),
-            )
-            for f in fields
-        ]
-    )
-    values = df.select(F.explode(slots).alias("v")).select("v.*").where(
-        F.col("num").isNotNull() | F.col("txt").isNotNull()
-    )
-    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    counted = []
+    for f in fields:
+        value = F.col(f.name).cast("double" if f.name in floating else "string").alias("value")
+        values = df.select(value).where(F.col("value").isNotNull()).distinct()
+        counted.append(values.agg(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("distinct_count")))
+    distinct = reduce(DataFrame.union, counted)
     return (
         missing_long.join(distinct, "column_name", "left")
         .select(

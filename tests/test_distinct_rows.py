@@ -3,7 +3,7 @@
 import pytest
 
 from layerkit.operators import profile
-from layerkit.operators.profile import distinct_rows, row_digest
+from layerkit.operators.profile import column_profile, distinct_rows, row_digest
 
 SCHEMA = "a string, b string, x double, n int"
 NAN = float("nan")
@@ -34,3 +34,9 @@ def test_rows_without_a_copy_are_not_shuffled(rows):
 def test_digests_tell_rows_apart_as_grouping_does(rows):
     digests = rows.groupBy(row_digest(rows).alias("d")).count()
     assert sorted(r["count"] for r in digests.collect()) == sorted(r["count"] for r in rows.groupBy(*rows.columns).count().collect())
+
+
+def test_profile_holds_one_column_at_a_time(rows):
+    found = {r.column_name: (r.null_count, r.nan_count, r.distinct_count) for r in column_profile(rows).collect()}
+    assert found == {"a": (1, 0, 4), "b": (1, 0, 3), "x": (3, 2, 2), "n": (2, 0, 1)}
+    assert "Generate explode" not in column_profile(rows)._jdf.queryExecution().optimizedPlan().toString()
