@@ -45,7 +45,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     stays where it is.  Rows that share a hash are compared in full.  If too many
     hashes are shared to broadcast them, all rows are grouped by theirs.
     """
-    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    # Grouping returns -0.0 as 0.0, so rows that are not grouped do as well.
+    floating = {f.name: F.col(f.name) + F.lit(0.0).cast(f.dataType) for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    hashed = df.withColumns(floating).withColumn("__hash", F.xxhash64(*df.columns))
     shared = duplicate_keys(hashed, ["__hash"], "__n").select("__hash")
     found = shared.count()
     if found > MAX_BROADCAST_ROWS:

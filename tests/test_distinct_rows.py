@@ -9,7 +9,7 @@ SCHEMA = "a string, b string, x double, n int"
 NAN = float("nan")
 ROWS = [
     (None, "1", 0.0, 1), ("1", None, 0.0, 1), ("", "1", 0.0, 1), ("1", "", 0.0, 1), ("1,", "", 0.0, 1), (",", "1:", 0.0, 1),
-    ("1", "", -0.0, 1), ("1", "", NAN, 1), ("1", "", NAN, 1), ("1", "", None, 1), ("1", "", None, None), ("1", "", None, None),
+    ("1", "", -0.0, 1), ("1", "", -0.0, 2), ("1", "", NAN, 1), ("1", "", NAN, 1), ("1", "", None, 1), ("1", "", None, None), ("1", "", None, None),
 ]
 
 
@@ -22,8 +22,8 @@ def rows(spark):
 def test_distinct_rows_are_those_of_spark(spark, rows, monkeypatch, bound):
     monkeypatch.setattr(profile, "MAX_BROADCAST_ROWS", bound)
     found = sorted(map(repr, distinct_rows(rows).collect()))
-    assert [r.replace("-0.0", "0.0") for r in found] == sorted(repr(r).replace("-0.0", "0.0") for r in rows.distinct().collect())
-    assert len(found) == 9
+    assert found == sorted(map(repr, rows.distinct().collect()))
+    assert len(found) == 10
 
 
 def test_rows_without_a_copy_are_not_shuffled(rows):
@@ -38,5 +38,5 @@ def test_digests_tell_rows_apart_as_grouping_does(rows):
 
 def test_profile_holds_one_column_at_a_time(rows):
     found = {r.column_name: (r.null_count, r.nan_count, r.distinct_count) for r in column_profile(rows).collect()}
-    assert found == {"a": (1, 0, 4), "b": (1, 0, 3), "x": (3, 2, 2), "n": (2, 0, 1)}
+    assert found == {"a": (1, 0, 4), "b": (1, 0, 3), "x": (3, 2, 2), "n": (2, 0, 2)}
     assert "Generate explode" not in column_profile(rows)._jdf.queryExecution().optimizedPlan().toString()
