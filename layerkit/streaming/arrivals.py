@@ -101,6 +101,7 @@ def dedup_by_record_id(
         arrivals_stream(spark, source, max_files_per_trigger)
         .dropDuplicates(["cicid"])
         .writeStream.format("parquet")
+        .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
